@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from wxverify.plans import scoring, truth
+from wxverify.plans import history, scoring, truth
 
 REPORTS = {
     "zones_load": truth.zones_load,
@@ -20,4 +20,22 @@ REPORTS = {
     "daily_score": scoring.daily_score,
     "score_backfill": scoring.score_backfill,
     "scores_upsert": scoring.scores_upsert,
+    "history_scan": history.history_scan,
+    "latest_forecast": history.latest_forecast,
+    "revised_hours": history.revised_hours,
+    "drift_vs_latest": history.drift_vs_latest,
+    "drift_by_lead": history.drift_by_lead,
+    "forecast_drift": history.forecast_drift,
+    "snapshot_catalog": history.snapshot_catalog,
+    "zone_summary": history.zone_summary,
+    "global_summary": history.global_summary,
+    "forecast_trajectories": history.forecast_trajectories,
+    "current_conditions": history.current_conditions,
+    "forecast_stability": history.forecast_stability,
+    "stability_by_leadtime": history.stability_by_leadtime,
+    "snapshot_cadence": history.snapshot_cadence,
+    "location_audit": history.location_audit,
+    "feed_freshness": history.feed_freshness,
+    "duplicate_snapshot_audit": history.duplicate_snapshot_audit,
+    "approx_zone_activity": history.approx_zone_activity,
 }
