@@ -181,17 +181,14 @@ def zone_summary(history: DataFrame) -> DataFrame:
 
 def global_summary(history: DataFrame, preferred_zone: str) -> DataFrame:
     """One-row overview: distinct issue times, zones, time range, sorted zone list, default zone."""
-    snaps = history.agg(
+    # The zone list is bounded by the number of locations, not by the history.
+    out = history.agg(
         F.count_distinct("snapshot_ts_utc").alias("n_snapshots_total"),
+        F.count_distinct("location_name").alias("n_zones"),
         F.min("snapshot_ts_utc").alias("first_snap"),
         F.max("snapshot_ts_utc").alias("last_snap"),
+        F.sort_array(F.collect_set("location_name")).alias("zones"),
     )
-    # The zone list is bounded by the number of locations, not by the history.
-    names = history.select("location_name").where(F.col("location_name").isNotNull()).distinct()
-    zones = names.agg(
-        F.count(F.lit(1)).alias("n_zones"), F.sort_array(F.collect_list("location_name")).alias("zones")
-    )
-    out = snaps.crossJoin(zones)
     return out.select(
         "n_snapshots_total",
         "n_zones",

@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from wxverify.plans import history, scoring, truth
+from wxverify.plans import analysis, history, quality, reports, scoring, truth
 
 REPORTS = {
     "zones_load": truth.zones_load,
@@ -38,4 +38,27 @@ REPORTS = {
     "feed_freshness": history.feed_freshness,
     "duplicate_snapshot_audit": history.duplicate_snapshot_audit,
     "approx_zone_activity": history.approx_zone_activity,
+    "latest_scores": reports.latest_scores,
+    "pooled_accuracy": reports.pooled_accuracy,
+    "trailing_mae": reports.trailing_mae,
+    "mae_pivot": reports.mae_pivot,
+    "source_head_to_head": reports.source_head_to_head,
+    "sample_size_grade": reports.sample_size_grade,
+    "weekly_sample_grade": reports.weekly_sample_grade,
+    "unit_drift_alarm": reports.unit_drift_alarm,
+    "zone_source_leaderboard": reports.zone_source_leaderboard,
+    "score_history_audit": reports.score_history_audit,
+    "bad_score_streaks": reports.bad_score_streaks,
+    "error_drilldown": analysis.error_drilldown,
+    "error_by_hour_of_day": analysis.error_by_hour_of_day,
+    "error_by_lead_hour": analysis.error_by_lead_hour,
+    "approx_error_quantiles": analysis.approx_error_quantiles,
+    "bias_correction_fit": analysis.bias_correction_fit,
+    "bias_corrected_scores": analysis.bias_corrected_scores,
+    "source_difference_test": analysis.source_difference_test,
+    "vendor_timezone_check": analysis.vendor_timezone_check,
+    "backfill_gaps": quality.backfill_gaps,
+    "ingest_coverage": quality.ingest_coverage,
+    "station_feed_health": quality.station_feed_health,
+    "vendor_capture_coverage": quality.vendor_capture_coverage,
 }
