@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from wxverify.plans import analysis, history, quality, reports, scoring, truth
+from wxverify.plans import analysis, captures, history, ingest, quality, reports, scoring, truth
 
 REPORTS = {
     "zones_load": truth.zones_load,
@@ -61,4 +61,8 @@ REPORTS = {
     "ingest_coverage": quality.ingest_coverage,
     "station_feed_health": quality.station_feed_health,
     "vendor_capture_coverage": quality.vendor_capture_coverage,
+    "capture_dedupe": captures.capture_dedupe,
+    "capture_select": captures.capture_select,
+    "snapshot_ingest": ingest.snapshot_ingest,
+    "snapshot_ingest_rejects": ingest.snapshot_ingest_rejects,
 }
