@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from wxverify.plans import analysis, captures, history, ingest, quality, reports, scoring, truth
+from wxverify.plans import analysis, captures, exports, history, ingest, quality, reports, scoring, truth
 
 REPORTS = {
     "zones_load": truth.zones_load,
@@ -65,4 +65,7 @@ REPORTS = {
     "capture_select": captures.capture_select,
     "snapshot_ingest": ingest.snapshot_ingest,
     "snapshot_ingest_rejects": ingest.snapshot_ingest_rejects,
+    "history_compact": exports.history_compact,
+    "sql_views": exports.sql_views,
+    "zone_report_export": exports.zone_report_export,
 }
