@@ -42,7 +42,15 @@ def capture_date(capture_file) -> F.Column:
     )
 
 
-def vendor_rows(lines: DataFrame, zone_list: DataFrame, weather_source: int, tz: str = VENDOR_TZ) -> DataFrame:
+def line_key(cols=LINE_COLUMNS) -> F.Column:
+    """SHA-256 identity of an export line (all its fields, NULLs distinguished from blanks)."""
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols]
+    return F.sha2(F.concat_ws("\u0001", *parts), 256)
+
+
+def vendor_rows(
+    lines: DataFrame, zone_list: DataFrame, weather_source: int, tz: str = VENDOR_TZ, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Parse one series of morning-file lines into (capture_date, snapshot, valid, zone, value).
 
     Identical lines of a file count once; unmapped regions and lines whose
@@ -58,6 +66,7 @@ def vendor_rows(lines: DataFrame, zone_list: DataFrame, weather_source: int, tz:
     )
     regions = region_lookup(zone_list)
     parsed = picked.join(regions, picked["c_region"] == regions["c_region"], "inner").select(
+        *carry,
         "capture_date",
         "zone",
         parse_us_date(F.col("d_temp")).alias("local_day"),
@@ -70,6 +79,7 @@ def vendor_rows(lines: DataFrame, zone_list: DataFrame, weather_source: int, tz:
     # Staged columns keep each generated expression small (one parse per row).
     local = parsed.withColumn("valid_ts_local", hour_ending_local(F.col("local_day"), F.col("hour_ending")))
     out = local.select(
+        *carry,
         "capture_date",
         (F.col("capture_date").cast("timestamp") + F.make_dt_interval(F.lit(0), F.lit(ISSUE_HOUR_UTC))).alias(
             "snapshot_ts_utc"
@@ -81,11 +91,14 @@ def vendor_rows(lines: DataFrame, zone_list: DataFrame, weather_source: int, tz:
     return out.filter(F.col("valid_ts_utc").isNotNull())
 
 
-def vendor_forecasts(lines: DataFrame, zone_list: DataFrame, tz: str = VENDOR_TZ) -> DataFrame:
+def vendor_forecasts(
+    lines: DataFrame, zone_list: DataFrame, tz: str = VENDOR_TZ, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Vendor forecast rows in °F for UTC days C and C+1 of each capture C."""
-    rows = vendor_rows(lines, zone_list, FORECAST_CODE, tz)
+    rows = vendor_rows(lines, zone_list, FORECAST_CODE, tz, carry)
     days = F.datediff(F.to_date("valid_ts_utc"), F.col("capture_date"))
     return rows.filter(days.between(0, 1)).select(
+        *carry,
         "snapshot_ts_utc",
         "valid_ts_utc",
         "zone",
