@@ -6,21 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wxverify.functions.timeparts import BUCKETS, bucket_label, iso_date, lead_hours
-from wxverify.sources.history import distinct_history
+from wxverify.functions.numbers import nan_to_null
 
 NOAA = "noaa"
 VENDOR = "vendor"
 UNIFIED_COLUMNS = ("snapshot_ts_utc", "valid_ts_utc", "zone", "forecast_tmpf", "source")
 
 
-def public_forecasts(history: DataFrame, zone_list: DataFrame) -> DataFrame:
+def public_forecasts(
+    history: DataFrame, zone_list: DataFrame, valid_from: str | None = None, valid_to: str | None = None
+) -> DataFrame:
     """Public-feed forecasts of configured zones (exact name match) with a temperature.
 
-    Repeated appends count once; NaN temperatures are missing.
+    Repeated appends count once; NaN temperatures are missing.  Copies are
+    identical, so rows are filtered (temperature, zone, optional UTC target
+    date range ``valid_from``..``valid_to``) before the de-duplicating shuffle,
+    and the date range reaches the Parquet scan as a pushed filter.
     """
-    h = distinct_history(history.select("location_name", "snapshot_ts_utc", "valid_ts_utc", "temp_f"))
-    h = h.filter(F.col("temp_f").isNotNull())
+    h = history.select(
+        "location_name", "snapshot_ts_utc", "valid_ts_utc", nan_to_null("temp_f").alias("temp_f")
+    ).filter(F.col("temp_f").isNotNull())
+    if valid_from is not None:
+        h = h.filter(F.col("valid_ts_utc") >= F.to_timestamp(F.lit(valid_from)))
+    if valid_to is not None:
+        h = h.filter(F.col("valid_ts_utc") < F.to_timestamp(F.lit(valid_to)) + F.expr("INTERVAL 1 DAY"))
     h = h.join(zone_list.select(F.col("zone").alias("location_name")), "location_name", "left_semi")
+    h = h.dropDuplicates(["location_name", "snapshot_ts_utc", "valid_ts_utc"])
     return h.select(
         "snapshot_ts_utc",
         "valid_ts_utc",

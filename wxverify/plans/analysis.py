@@ -34,8 +34,8 @@ def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.error_quantiles(inputs.bucketed_detail(spark, root))
 
 
-def _fit(spark: SparkSession, root: str, split_day: str) -> DataFrame:
-    d = inputs.bucketed_detail(spark, root)
+def _fit(spark: SparkSession, root: str, split_day: str, zl: DataFrame | None = None) -> DataFrame:
+    d = inputs.bucketed_detail(spark, root, zl)
     return ops.bias_correction_fit(d.filter(F.col("asos_date") < split_day))
 
 
@@ -46,8 +46,9 @@ def bias_correction_fit(spark: SparkSession, root: str, split_day: str = default
 
 def bias_corrected_scores(spark: SparkSession, root: str, split_day: str = defaults.FIT_SPLIT_DAY) -> DataFrame:
     """Walk-forward check: the correction fitted before ``split_day`` applied on and after it."""
-    test = inputs.bucketed_detail(spark, root).filter(F.col("asos_date") >= split_day)
-    return ops.bias_corrected_scores(test, _fit(spark, root, split_day))
+    zl = inputs.zone_list(spark, root)
+    test = inputs.bucketed_detail(spark, root, zl).filter(F.col("asos_date") >= split_day)
+    return ops.bias_corrected_scores(test, _fit(spark, root, split_day, zl))
 
 
 def source_difference_test(spark: SparkSession, root: str) -> DataFrame:
@@ -56,5 +57,6 @@ def source_difference_test(spark: SparkSession, root: str) -> DataFrame:
 
 def vendor_timezone_check(spark: SparkSession, root: str) -> DataFrame:
     """How well the vendor's actuals match station truth when their clock is shifted by -3..+3 hours."""
-    actuals = vendor.vendor_actuals(read_table(spark, root, "vendor_capture"), inputs.zone_list(spark, root))
-    return ops.clock_shift_check(actuals, inputs.hourly_truth(spark, root), spark)
+    zl = inputs.zone_list(spark, root)
+    actuals = vendor.vendor_actuals(read_table(spark, root, "vendor_capture"), zl)
+    return ops.clock_shift_check(actuals, inputs.hourly_truth(spark, root, zl=zl), spark)

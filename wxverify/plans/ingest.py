@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wxverify.session import use_utc
 from wxverify.sources import documents
 from wxverify.sources.history import HISTORY_KEY
-from wxverify.sources.sinks import append_partitions
+from wxverify.sources.sinks import append_partitions, path_exists
 from wxverify.sources.tables import read_table
 
 
@@ -36,14 +36,12 @@ def append_new_rows(rows: DataFrame, history_path: str, rejects: DataFrame | Non
     """
     spark = rows.sparkSession
     new = rows.withColumn("snapshot_date", F.to_date("snapshot_ts_utc"))
-    try:
-        stored = spark.read.parquet(history_path).select(*HISTORY_KEY)
-        days = new.select("snapshot_date").distinct()
-        stored = spark.read.parquet(history_path).join(days, "snapshot_date", "left_semi").select(*HISTORY_KEY)
+    if path_exists(spark, history_path):
+        # The batch's snapshot dates are few; a literal list prunes the stored history to them.
+        days = [r.snapshot_date for r in new.select("snapshot_date").distinct().collect()]
+        stored = spark.read.parquet(history_path)
+        stored = stored.filter(stored["snapshot_date"].isin(days)).select(*HISTORY_KEY)
         new = new.join(stored, list(HISTORY_KEY), "left_anti")
-    except Exception as exc:  # the first run finds no history yet
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     append_partitions(new, history_path, "snapshot_date", ("location_name", "snapshot_ts_utc", "valid_ts_utc"))
     if rejects is not None and rejects_path is not None:
         rejects.withColumn("snapshot_date", F.to_date("snapshot_ts_utc")).write.mode("append").partitionBy(

@@ -13,12 +13,29 @@ from wxverify.sources.history import typed_history
 from wxverify.sources.tables import read_table
 
 
+# A zone list up to this many rows is materialised once per report and broadcast to every join.
+MAX_LOCAL_ZONES = 100_000
+
+
+def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` as a local relation when it has at most ``max_rows`` rows, else unchanged.
+
+    A small dimension that several joins use is then computed once and
+    broadcast (its size is proven by the count); a larger one keeps its lazy
+    plan and is joined by shuffle.
+    """
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        return df
+    return df.sparkSession.createDataFrame(rows, df.schema)
+
+
 def zone_list(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned zone list with ``row_order`` (see ``sources.zones.clean_zones``)."""
     use_utc(spark)
     raw = read_table(spark, root, "zones", with_row_order=True)
     good, _ = zones.clean_zones(raw)
-    return good
+    return bounded_local(good, MAX_LOCAL_ZONES)
 
 
 def zone_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -41,33 +58,55 @@ def readings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_truth(
-    spark: SparkSession, root: str, start: str = defaults.PERIOD_START, end: str = defaults.PERIOD_END
+    spark: SparkSession,
+    root: str,
+    start: str = defaults.PERIOD_START,
+    end: str = defaults.PERIOD_END,
+    zl: DataFrame | None = None,
 ) -> DataFrame:
-    return truth.hourly_truth(
-        readings(spark, root), zones.station_lookup(zone_list(spark, root)), start, end
-    )
+    zl = zone_list(spark, root) if zl is None else zl
+    return truth.hourly_truth(readings(spark, root), zones.station_lookup(zl), start, end)
 
 
-def vendor_forecasts(spark: SparkSession, root: str) -> DataFrame:
+def vendor_forecasts(spark: SparkSession, root: str, zl: DataFrame | None = None) -> DataFrame:
     use_utc(spark)
-    return vendor.vendor_forecasts(read_table(spark, root, "vendor_capture"), zone_list(spark, root))
+    zl = zone_list(spark, root) if zl is None else zl
+    return vendor.vendor_forecasts(read_table(spark, root, "vendor_capture"), zl)
 
 
-def unified_forecasts(spark: SparkSession, root: str) -> DataFrame:
-    zl = zone_list(spark, root)
-    public = scoring.public_forecasts(read_table(spark, root, "forecast_hourly"), zl)
-    return scoring.unified_forecasts(public, vendor_forecasts(spark, root))
+def unified_forecasts(
+    spark: SparkSession,
+    root: str,
+    zl: DataFrame | None = None,
+    valid_from: str | None = None,
+    valid_to: str | None = None,
+) -> DataFrame:
+    """Both sources' forecasts; a target date range, when given, is applied at the scan."""
+    zl = zone_list(spark, root) if zl is None else zl
+    public = scoring.public_forecasts(read_table(spark, root, "forecast_hourly"), zl, valid_from, valid_to)
+    vend = vendor_forecasts(spark, root, zl)
+    if valid_from is not None:
+        vend = vend.filter(F.to_date("valid_ts_utc") >= F.to_date(F.lit(valid_from)))
+    if valid_to is not None:
+        vend = vend.filter(F.to_date("valid_ts_utc") <= F.to_date(F.lit(valid_to)))
+    return scoring.unified_forecasts(public, vend)
 
 
 def score_detail(
-    spark: SparkSession, root: str, start: str = defaults.PERIOD_START, end: str = defaults.PERIOD_END
+    spark: SparkSession,
+    root: str,
+    start: str = defaults.PERIOD_START,
+    end: str = defaults.PERIOD_END,
+    zl: DataFrame | None = None,
 ) -> DataFrame:
     """Scored pairs over every date of the period that has truth."""
-    return scoring.score_detail(unified_forecasts(spark, root), hourly_truth(spark, root, start, end))
+    zl = zone_list(spark, root) if zl is None else zl
+    forecasts = unified_forecasts(spark, root, zl, start, end)
+    return scoring.score_detail(forecasts, hourly_truth(spark, root, start, end, zl))
 
 
-def bucketed_detail(spark: SparkSession, root: str) -> DataFrame:
-    return score_detail(spark, root).filter(F.col("bucket").isNotNull())
+def bucketed_detail(spark: SparkSession, root: str, zl: DataFrame | None = None) -> DataFrame:
+    return score_detail(spark, root, zl=zl).filter(F.col("bucket").isNotNull())
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:

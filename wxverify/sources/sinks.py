@@ -15,7 +15,7 @@ from wxverify.schemas import SCORE_KEY, SCORES
 from wxverify.session import scratch_path
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -76,7 +76,7 @@ def merge_scores(stored: DataFrame, new: DataFrame) -> DataFrame:
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """The stored score table, typed and empty when nothing was scored yet."""
-    if not _path_exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], SCORES)
     return spark.read.schema(SCORES).parquet(path).select(*[f.name for f in SCORES.fields])
 

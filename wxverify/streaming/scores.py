@@ -9,6 +9,8 @@ recomputes the same rows, so it changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,7 +20,7 @@ from wxverify.operators import truth as truth_ops
 from wxverify.sources import observations
 from wxverify.sources.sinks import read_scores, staged_replace_partitions, upsert_scores
 from wxverify.sources.zones import station_lookup
-from wxverify.streaming.common import path_exists, start_batches, write_batch_part
+from wxverify.streaming.common import path_exists, read_readings, start_batches, write_batch_part
 
 
 def seed_scores(spark: SparkSession, stored: DataFrame, store: str) -> None:
@@ -42,7 +44,7 @@ def start_score_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed, _ = observations.parse_observations(batch)
-        write_batch_part(parsed, f"{store}/readings", batch_id)
+        write_batch_part(parsed.withColumn("date", F.to_date("ts")), f"{store}/readings", batch_id, "date")
         mine = spark.read.parquet(f"{store}/readings/batch_id={batch_id}")
         days = sorted(
             r.d
@@ -51,12 +53,17 @@ def start_score_upsert(
         )
         if not days:
             return
-        readings = observations.distinct_readings(
-            spark.read.parquet(f"{store}/readings").select("station", "ts", "tmpf")
-        )
+        first, last = dt.date.fromisoformat(days[0]), dt.date.fromisoformat(days[-1])
+        readings = observations.distinct_readings(read_readings(spark, f"{store}/readings", first, last))
         truth = truth_ops.hourly_truth(readings, station_lookup(zone_list), days[0], days[-1])
         truth = truth.filter(F.date_format(F.to_date("valid_ts_utc"), "yyyy-MM-dd").isin(days))
-        day_forecasts = forecasts.filter(F.date_format(F.to_date("valid_ts_utc"), "yyyy-MM-dd").isin(days))
+        # A literal range first, so the history scan prunes by target hour; then the exact days.
+        in_range = (F.col("valid_ts_utc") >= F.lit(dt.datetime.combine(first, dt.time()))) & (
+            F.col("valid_ts_utc") < F.lit(dt.datetime.combine(last + dt.timedelta(days=1), dt.time()))
+        )
+        day_forecasts = forecasts.filter(in_range).filter(
+            F.date_format(F.to_date("valid_ts_utc"), "yyyy-MM-dd").isin(days)
+        )
         buckets = scoring.score_by_bucket(scoring.score_detail(day_forecasts, truth))
         upsert_scores(spark, f"{store}/scores", buckets)
 

@@ -27,7 +27,7 @@ from wxverify.operators import truth as truth_ops
 from wxverify.sources import observations
 from wxverify.sources.sinks import staged_replace_partitions
 from wxverify.sources.zones import station_lookup
-from wxverify.streaming.common import path_exists, start_batches, write_batch_part
+from wxverify.streaming.common import path_exists, read_readings, start_batches, write_batch_part
 
 WINDOW = dt.timedelta(minutes=truth_ops.WINDOW_MIN)
 KEY = ["zone", "valid_ts_utc"]
@@ -54,7 +54,7 @@ def refresh_dates(
     if not dates or not path_exists(spark, f"{store}/readings"):
         return
     lo, hi = min(dates), max(dates)
-    readings = observations.distinct_readings(spark.read.parquet(f"{store}/readings").select("station", "ts", "tmpf"))
+    readings = observations.distinct_readings(read_readings(spark, f"{store}/readings", lo, hi))
     t = truth_ops.hourly_truth(readings, station_lookup(zone_list), lo.isoformat(), hi.isoformat())
     t = t.withColumn("valid_date", F.to_date("valid_ts_utc")).filter(F.col("valid_date").isin(dates))
     if closed_before is not None:
@@ -80,7 +80,7 @@ def start_hourly_truth(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed, _ = observations.parse_observations(batch)
-        write_batch_part(parsed, f"{store}/readings", batch_id)
+        write_batch_part(parsed.withColumn("date", F.to_date("ts")), f"{store}/readings", batch_id, "date")
         mine = spark.read.parquet(f"{store}/readings/batch_id={batch_id}")
         old_wm = _watermark(spark, store)
         batch_max = mine.agg(F.max("ts")).first()[0]
