@@ -137,7 +137,8 @@ def test_later_zone_wins_a_shared_region(spark):
     )
     zl, rejects = zones.clean_zones(raw)
     assert sorted(r.zone for r in zl.collect()) == ["A", "B"]
-    assert [r.zone for r in zones.region_lookup(zl).collect()] == ["B"]
+    # A's repeated line comes after B's row, so A wins the shared region.
+    assert [r.zone for r in zones.region_lookup(zl).collect()] == ["A"]
     assert {r.reason for r in rejects.collect()} == {
         "c_region is not a whole number", "blank zone", "zone has conflicting rows"}
 

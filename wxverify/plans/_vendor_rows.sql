@@ -18,7 +18,7 @@ FROM (
              CASE WHEN regexp_full_match(trim(h_temp), '[+-]?[0-9]+') THEN TRY_CAST(trim(h_temp) AS BIGINT) END AS h,
              CASE WHEN isfinite(TRY_CAST(trim(q_temp) AS DOUBLE)) THEN TRY_CAST(trim(q_temp) AS DOUBLE) END AS value
       FROM (SELECT DISTINCT * FROM vendor_capture WHERE regexp_full_match(capture_file, '[0-9]{4}-[0-9]{2}-[0-9]{2}\.csv')) v
-      JOIN (SELECT c_region, arg_max(zone, ord) AS zone FROM zone_list GROUP BY c_region) z ON z.c_region = v.c_region
+      JOIN (SELECT c_region, arg_max(zone, last_ord) AS zone FROM zone_list GROUP BY c_region) z ON z.c_region = v.c_region
     ) p
     WHERE local_day IS NOT NULL AND h IS NOT NULL AND value IS NOT NULL
   )

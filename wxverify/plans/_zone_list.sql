@@ -1,6 +1,6 @@
--- The cleaned zone list; ord is the table position of the zone's first row.
-SELECT zone, c_region, icao, wban, lat, lon, ord FROM (
-  SELECT zone, c_region, icao, wban, lat, lon, min(ord) AS ord, count(*) OVER (PARTITION BY zone) AS versions
+-- The cleaned zone list; ord and last_ord are the table positions of the zone's first and last rows.
+SELECT zone, c_region, icao, wban, lat, lon, ord, last_ord FROM (
+  SELECT zone, c_region, icao, wban, lat, lon, min(ord) AS ord, max(ord) AS last_ord, count(*) OVER (PARTITION BY zone) AS versions
   FROM (
     SELECT trim(regexp_replace(trim(zone), '^' || chr(65279), '')) AS zone,
            CASE WHEN regexp_full_match(trim(regexp_replace(trim(c_region), '^' || chr(65279), '')), '[+-]?[0-9]+')

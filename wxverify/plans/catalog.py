@@ -68,4 +68,7 @@ REPORTS = {
     "history_compact": exports.history_compact,
     "sql_views": exports.sql_views,
     "zone_report_export": exports.zone_report_export,
+    "zones_rejects": truth.zones_rejects,
+    "observations_quarantine": truth.observations_quarantine,
+    "skipped_days": scoring.skipped_days,
 }

@@ -29,9 +29,9 @@ def _finite(c: Column) -> Column:
 def clean_zones(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return ``(zone_list, rejects)``.
 
-    ``zone_list`` has the cleaned columns plus ``row_order`` (position of the
-    zone's first row in the table) when ``raw`` carries one; ``rejects`` has
-    the cleaned columns and a ``reason``.
+    ``zone_list`` has the cleaned columns plus ``row_order`` and ``last_row``
+    (positions of the zone's first and last row in the table) when ``raw``
+    carries an order; ``rejects`` has the cleaned columns and a ``reason``.
     """
     has_order = "row_order" in raw.columns
     order = F.col("row_order") if has_order else F.lit(None)
@@ -56,11 +56,13 @@ def clean_zones(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = tagged.filter(F.col("reason").isNull())
 
     # Identical rows after cleaning count once; a zone left with two differing rows is a conflict.
-    distinct_rows = good.groupBy(*ZONE_COLUMNS).agg(F.min("row_order").alias("row_order"))
+    distinct_rows = good.groupBy(*ZONE_COLUMNS).agg(
+        F.min("row_order").alias("row_order"), F.max("row_order").alias("last_row")
+    )
     per_zone = distinct_rows.groupBy("zone").agg(F.count(F.lit(1)).alias("versions"))
     zone_list = (
         distinct_rows.join(per_zone.filter("versions = 1"), "zone", "left_semi")
-        .select(*ZONE_COLUMNS, "row_order")
+        .select(*ZONE_COLUMNS, "row_order", "last_row")
     )
     conflicts = (
         good.join(per_zone.filter("versions > 1"), "zone", "left_semi")
@@ -68,13 +70,18 @@ def clean_zones(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     rejects = malformed.unionByName(conflicts).select(*ZONE_COLUMNS, "c_region_text", "reason")
     if not has_order:
-        zone_list = zone_list.drop("row_order")
+        zone_list = zone_list.drop("row_order", "last_row")
     return zone_list, rejects
 
 
 def region_lookup(zone_list: DataFrame) -> DataFrame:
-    """``c_region -> zone``: when several zones share a region, the later-listed zone wins."""
-    return zone_list.groupBy("c_region").agg(F.max_by("zone", "row_order").alias("zone"))
+    """``c_region -> zone``: when several zones share a region, the zone on the later table row wins.
+
+    A zone's position is its last row in the table, as when rows are read in
+    order into a region map and each row overwrites earlier ones.
+    """
+    order = "last_row" if "last_row" in zone_list.columns else "row_order"
+    return zone_list.groupBy("c_region").agg(F.max_by("zone", order).alias("zone"))
 
 
 def station_lookup(zone_list: DataFrame) -> DataFrame:
