@@ -13,6 +13,8 @@ from wxverify.operators import scores as score_ops
 from wxverify.plans import inputs
 from wxverify.schemas import SCORES
 from wxverify.sources.history import distinct_history
+from wxverify.sources.sinks import path_exists
+from wxverify.sources.tables import table_path
 
 VERSIONS = "_versions"
 
@@ -70,12 +72,10 @@ def register_views(spark: SparkSession, root: str) -> list[str]:
         "snapshots": hist.snapshot_catalog(h),
         "latest_forecast": hist.latest_forecast(h),
     }
-    try:
-        scores = inputs.score_history(spark, root)
-        scores.schema  # resolves the path now, so a missing table gives the typed empty view
-    except Exception:
-        scores = spark.createDataFrame([], SCORES)
-    views["scores"] = scores
+    if path_exists(spark, table_path(root, "score_history")):
+        views["scores"] = inputs.score_history(spark, root)
+    else:
+        views["scores"] = spark.createDataFrame([], SCORES)
     for name, df in views.items():
         df.createOrReplaceTempView(name)
     return list(views)

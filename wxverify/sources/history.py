@@ -26,3 +26,19 @@ def typed_history(df: DataFrame) -> DataFrame:
 def distinct_history(df: DataFrame) -> DataFrame:
     """Drop repeated appends: rows equal on (location, snapshot, target hour) are copies."""
     return typed_history(df).dropDuplicates(list(HISTORY_KEY))
+
+
+def read_snapshot_files(spark, folder: str, pattern: str = "snapshot_*.parquet") -> DataFrame:
+    """History stored as one Parquet file per snapshot anywhere below ``folder``.
+
+    Only files named like ``pattern`` are read (truth and score files living
+    in the same tree are not), columns are merged by name across files, and
+    the result is typed like the history table.
+    """
+    df = (
+        spark.read.option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", pattern)
+        .option("mergeSchema", "true")
+        .parquet(folder)
+    )
+    return typed_history(df)

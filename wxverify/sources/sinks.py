@@ -29,12 +29,10 @@ def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols:
     error).  Rows are clustered by partition and sorted so each date is
     written by few tasks into few, well-ordered files.
     """
-    spark = df.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     out = df.repartition(partition_col)
     if sort_cols:
         out = out.sortWithinPartitions(partition_col, *sort_cols)
-    out.write.mode("overwrite").partitionBy(partition_col).parquet(path)
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
 def staged_replace_partitions(

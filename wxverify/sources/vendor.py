@@ -111,3 +111,26 @@ def vendor_actuals(lines: DataFrame, zone_list: DataFrame, tz: str = VENDOR_TZ)
     """Vendor observed actuals (°F, unchanged), placed in UTC with no capture-date filter."""
     rows = vendor_rows(lines, zone_list, ACTUALS_CODE, tz)
     return rows.select("capture_date", "valid_ts_utc", "zone", F.col("value").alias("actual_tmpf"))
+
+
+def read_export_files(spark, folder: str) -> DataFrame:
+    """Vendor export CSV files (header line, upper-case column names) as capture lines.
+
+    All fields are read as text and typed like the ``vendor_capture`` table;
+    ``capture_file`` is the file's name, which carries the capture date.
+    """
+    from wxverify.schemas import VENDOR_CAPTURE
+
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(folder)
+    by_lower = {c.lower(): c for c in raw.columns}
+    cols = []
+    for f in VENDOR_CAPTURE.fields:
+        if f.name == "capture_file":
+            cols.append(F.col("_metadata.file_name").alias("capture_file"))
+        elif f.name in by_lower:
+            src = F.col(f"`{by_lower[f.name]}`")
+            typed = src if f.dataType.simpleString() == "string" else F.trim(src).try_cast(f.dataType)
+            cols.append(typed.alias(f.name))
+        else:
+            cols.append(F.lit(None).cast(f.dataType).alias(f.name))
+    return raw.select(*cols)
