@@ -114,3 +114,28 @@ def clock_shift_check(actuals: DataFrame, truth: DataFrame, spark: SparkSession,
     return shifts.join(g, "shift_h", "left").select(
         "shift_h", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mae"
     )
+
+
+def skill_vs_persistence(detail: DataFrame, truth: DataFrame) -> DataFrame:
+    """Skill of each source against persistence, per zone, source and bucket.
+
+    Persistence predicts that the temperature observed in the hour the
+    forecast was issued (the issue time truncated to the hour) stays
+    unchanged.  Pairs whose issue hour has no observation are left out of
+    both errors.  skill = 1 - mae / mae_persistence; NULL when persistence is
+    perfect.
+    """
+    obs = truth.filter(F.col("tmpf_observed").isNotNull()).select(
+        "zone", F.col("valid_ts_utc").alias("issue_hour"), F.col("tmpf_observed").alias("persisted")
+    )
+    d = detail.withColumn("issue_hour", F.date_trunc("hour", "snapshot_ts_utc")).join(
+        obs, ["zone", "issue_hour"], "inner"
+    )
+    g = d.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("abs_error").alias("mae"),
+        F.avg(F.abs(F.col("persisted") - F.col("tmpf_observed"))).alias("mae_persistence"),
+    )
+    return g.withColumn(
+        "skill", F.when(F.col("mae_persistence") != 0, 1 - F.col("mae") / F.col("mae_persistence"))
+    )

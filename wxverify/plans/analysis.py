@@ -60,3 +60,9 @@ def vendor_timezone_check(spark: SparkSession, root: str) -> DataFrame:
     zl = inputs.zone_list(spark, root)
     actuals = vendor.vendor_actuals(read_table(spark, root, "vendor_capture"), zl)
     return ops.clock_shift_check(actuals, inputs.hourly_truth(spark, root, zl=zl), spark)
+
+
+def skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast skill against the 'nothing changes' baseline, per zone, source and bucket."""
+    zl = inputs.zone_list(spark, root)
+    return ops.skill_vs_persistence(inputs.bucketed_detail(spark, root, zl), inputs.hourly_truth(spark, root, zl=zl))

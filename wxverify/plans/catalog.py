@@ -71,4 +71,5 @@ REPORTS = {
     "zones_rejects": truth.zones_rejects,
     "observations_quarantine": truth.observations_quarantine,
     "skipped_days": scoring.skipped_days,
+    "skill_vs_persistence": analysis.skill_vs_persistence,
 }

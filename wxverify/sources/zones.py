@@ -8,7 +8,7 @@ have two differing rows after cleaning are quarantined with a reason.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxverify.functions.numbers import parse_whole_number
@@ -56,19 +56,19 @@ def clean_zones(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = tagged.filter(F.col("reason").isNull())
 
     # Identical rows after cleaning count once; a zone left with two differing rows is a conflict.
-    distinct_rows = good.groupBy(*ZONE_COLUMNS).agg(
-        F.min("row_order").alias("row_order"), F.max("row_order").alias("last_row")
+    # One shuffle: clustering by zone serves both the de-duplication and the per-zone count
+    # (a dimension has no hot zone).
+    distinct_rows = (
+        good.repartition("zone")
+        .groupBy(*ZONE_COLUMNS)
+        .agg(F.min("row_order").alias("row_order"), F.max("row_order").alias("last_row"),
+             F.first("c_region_text").alias("c_region_text"))
+        .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("zone")))
     )
-    per_zone = distinct_rows.groupBy("zone").agg(F.count(F.lit(1)).alias("versions"))
-    zone_list = (
-        distinct_rows.join(per_zone.filter("versions = 1"), "zone", "left_semi")
-        .select(*ZONE_COLUMNS, "row_order", "last_row")
-    )
-    conflicts = (
-        good.join(per_zone.filter("versions > 1"), "zone", "left_semi")
-        .withColumn("reason", F.lit("zone has conflicting rows"))
-    )
-    rejects = malformed.unionByName(conflicts).select(*ZONE_COLUMNS, "c_region_text", "reason")
+    zone_list = distinct_rows.filter("versions = 1").select(*ZONE_COLUMNS, "row_order", "last_row")
+    conflicts = distinct_rows.filter("versions > 1").withColumn("reason", F.lit("zone has conflicting rows"))
+    cols = [*ZONE_COLUMNS, "c_region_text", "reason"]
+    rejects = malformed.select(*cols).unionByName(conflicts.select(*cols))
     if not has_order:
         zone_list = zone_list.drop("row_order", "last_row")
     return zone_list, rejects
