@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxverify.schemas import STORED_HISTORY, STORED_REJECTS
+from wxverify.sources.documents import DOC_KEY
 from wxverify.session import use_utc
 from wxverify.sources import documents
 from wxverify.sources.history import HISTORY_KEY
@@ -39,12 +41,16 @@ def append_new_rows(rows: DataFrame, history_path: str, rejects: DataFrame | Non
     if path_exists(spark, history_path):
         # The batch's snapshot dates are few; a literal list prunes the stored history to them.
         days = [r.snapshot_date for r in new.select("snapshot_date").distinct().collect()]
-        stored = spark.read.parquet(history_path)
+        stored = spark.read.schema(STORED_HISTORY).parquet(history_path)
         stored = stored.filter(stored["snapshot_date"].isin(days)).select(*HISTORY_KEY)
         new = new.join(stored, list(HISTORY_KEY), "left_anti")
     append_partitions(new, history_path, "snapshot_date", ("location_name", "snapshot_ts_utc", "valid_ts_utc"))
     if rejects is not None and rejects_path is not None:
-        rejects.withColumn("snapshot_date", F.to_date("snapshot_ts_utc")).write.mode("append").partitionBy(
+        rejects = rejects.withColumn("snapshot_date", F.to_date("snapshot_ts_utc"))
+        if path_exists(spark, rejects_path):
+            seen = spark.read.schema(STORED_REJECTS).parquet(rejects_path).select(*DOC_KEY)
+            rejects = rejects.join(seen, list(DOC_KEY), "left_anti")
+        rejects.select(*[f.name for f in STORED_REJECTS.fields]).write.mode("append").partitionBy(
             "snapshot_date"
         ).parquet(rejects_path)
 

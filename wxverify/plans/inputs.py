@@ -50,11 +50,15 @@ def history(spark: SparkSession, root: str) -> DataFrame:
     return typed_history(read_table(spark, root, "forecast_hourly"))
 
 
+def readings_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed station readings, repeats kept."""
+    use_utc(spark)
+    return observations.parse_observations(read_table(spark, root, "station_obs"))[0]
+
+
 def readings(spark: SparkSession, root: str) -> DataFrame:
     """Parsed station readings, identical readings once."""
-    use_utc(spark)
-    parsed, _ = observations.parse_observations(read_table(spark, root, "station_obs"))
-    return observations.distinct_readings(parsed)
+    return observations.distinct_readings(readings_raw(spark, root))
 
 
 def hourly_truth(
@@ -68,10 +72,33 @@ def hourly_truth(
     return truth.hourly_truth(readings(spark, root), zones.station_lookup(zl), start, end)
 
 
-def vendor_forecasts(spark: SparkSession, root: str, zl: DataFrame | None = None) -> DataFrame:
+def vendor_forecasts(
+    spark: SparkSession, root: str, zl: DataFrame | None = None, capture_days: list[str] | None = None
+) -> DataFrame:
+    """Vendor forecasts; ``capture_days`` (ISO dates) limits the read to those morning files."""
     use_utc(spark)
     zl = zone_list(spark, root) if zl is None else zl
-    return vendor.vendor_forecasts(read_table(spark, root, "vendor_capture"), zl)
+    lines = read_table(spark, root, "vendor_capture")
+    if capture_days is not None:
+        lines = lines.filter(F.col("capture_file").isin([f"{d}.csv" for d in capture_days]))
+    return vendor.vendor_forecasts(lines, zl)
+
+
+def day_has_truth(spark: SparkSession, root: str, day: str, zl: DataFrame | None = None) -> bool:
+    """Whether any hour of UTC ``day`` gets an observed temperature.
+
+    Exactly when a configured station has a numeric reading on ``day`` that
+    is not after 23:30: every such reading lies within 30 minutes of an hour
+    of the same day, and no other reading does.  One pass, no shuffle.
+    """
+    zl = zone_list(spark, root) if zl is None else zl
+    stations = zones.station_lookup(zl).select("station")
+    r = readings_raw(spark, root).filter(
+        (F.to_date("ts") == F.to_date(F.lit(day)))
+        & F.col("tmpf").isNotNull()
+        & ~((F.hour("ts") == 23) & (F.minute("ts") > 30))
+    )
+    return r.join(stations, "station", "left_semi").limit(1).count() > 0
 
 
 def unified_forecasts(

@@ -6,6 +6,7 @@ from pyspark.sql.types import (
     ArrayType,
     BinaryType,
     BooleanType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -153,6 +154,24 @@ SCORE_DETAIL = _schema(
 
 BOOLEAN = BooleanType()
 
+# The stored history as the jobs write it: partitioned by UTC snapshot date.
+STORED_HISTORY = StructType(FORECAST_HOURLY.fields + [StructField("snapshot_date", DateType(), True)])
+
+# Rejected forecast documents as the ingest writes them.
+STORED_REJECTS = _schema(
+    ("location_name", StringType()),
+    ("snapshot_ts_utc", TimestampType()),
+    ("reason", StringType()),
+    ("snapshot_date", DateType()),
+)
+
+# Stored vendor forecasts of the vendor stream: line identity, partitioned by capture date.
+STORED_VENDOR = StructType(
+    [StructField("line_key", StringType(), True)]
+    + UNIFIED_FORECASTS.fields
+    + [StructField("capture_date", DateType(), True)]
+)
+
 TABLE_SCHEMAS = {
     "zones": ZONES_RAW,
     "forecast_hourly": FORECAST_HOURLY,
