@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxverify.operators.scoring import NOAA, VENDOR
@@ -139,3 +139,21 @@ def skill_vs_persistence(detail: DataFrame, truth: DataFrame) -> DataFrame:
     return g.withColumn(
         "skill", F.when(F.col("mae_persistence") != 0, 1 - F.col("mae") / F.col("mae_persistence"))
     )
+
+
+def worst_errors(detail: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` scored pairs with the largest absolute error per zone and source.
+
+    Two phases keep every window group bounded however hot a zone is: the top
+    ``k`` per (zone, source, day), then the top ``k`` of those per (zone,
+    source), which holds at most ``k`` rows per day.  Ties break on target
+    hour, issue time and forecast, so the result is deterministic.
+    """
+    order = [F.col("abs_error").desc(), F.col("valid_ts_utc"), F.col("snapshot_ts_utc"), F.col("forecast_tmpf")]
+    cols = ["zone", "source", "asos_date", "valid_ts_utc", "snapshot_ts_utc", "leadtime_h", "bucket",
+            "forecast_tmpf", "tmpf_observed", "error", "abs_error"]
+    per_day = detail.select(*cols).withColumn(
+        "_r", F.row_number().over(Window.partitionBy("zone", "source", "asos_date").orderBy(*order))
+    ).filter(F.col("_r") <= k)
+    ranked = per_day.withColumn("rank", F.row_number().over(Window.partitionBy("zone", "source").orderBy(*order)))
+    return ranked.filter(F.col("rank") <= k).select("zone", "source", "rank", *cols[2:])

@@ -66,3 +66,8 @@ def skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
     """Forecast skill against the 'nothing changes' baseline, per zone, source and bucket."""
     zl = inputs.zone_list(spark, root)
     return ops.skill_vs_persistence(inputs.bucketed_detail(spark, root, zl), inputs.hourly_truth(spark, root, zl=zl))
+
+
+def worst_errors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The k largest forecast errors per zone and source over the period (all lead times)."""
+    return ops.worst_errors(inputs.score_detail(spark, root), k)

@@ -72,4 +72,5 @@ REPORTS = {
     "observations_quarantine": truth.observations_quarantine,
     "skipped_days": scoring.skipped_days,
     "skill_vs_persistence": analysis.skill_vs_persistence,
+    "worst_errors": analysis.worst_errors,
 }

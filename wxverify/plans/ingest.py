@@ -16,7 +16,7 @@ from wxverify.sources.tables import read_table
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return documents.parse_documents(read_table(spark, root, "forecast_docs"))
+    return documents.parse_documents(documents.spread_for_parsing(read_table(spark, root, "forecast_docs")))
 
 
 def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:

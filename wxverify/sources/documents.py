@@ -149,3 +149,15 @@ def document_rows(parsed: DataFrame) -> DataFrame:
         "hour_offset", F.bround(lead, 0).cast("long")
     )
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FORECAST_HOURLY.fields])
+
+
+def spread_for_parsing(docs: DataFrame) -> DataFrame:
+    """Spread documents over the cluster's cores when the scan yields fewer partitions than that.
+
+    Parsing is CPU-heavy per row; a few large files can arrive as a single
+    split.  With many input splits (the large-scale case) nothing is moved.
+    """
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    if docs.rdd.getNumPartitions() < cores:
+        return docs.repartition(cores)
+    return docs

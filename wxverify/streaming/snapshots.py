@@ -21,7 +21,7 @@ def start_snapshot_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = documents.parse_documents(batch)
+        parsed = documents.parse_documents(documents.spread_for_parsing(batch))
         append_new_rows(
             documents.document_rows(parsed), history_path, documents.document_rejects(parsed), rejects_path
         )
