@@ -10,7 +10,7 @@ from wxverify.plans import defaults
 from wxverify.session import use_utc
 from wxverify.sources import observations, vendor, zones
 from wxverify.sources.history import typed_history
-from wxverify.sources.tables import read_table
+from wxverify.sources.tables import read_table, table_path
 
 
 # A zone list up to this many rows is materialised once per report and broadcast to every join.
@@ -30,12 +30,42 @@ def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
     return df.sparkSession.createDataFrame(rows, df.schema)
 
 
+# Materialised zone lists per session and zone-file version (a handful of small tables).
+_ZONE_LISTS: dict = {}
+
+
+def _file_version(spark: SparkSession, path: str) -> tuple:
+    """(path, size, modification time) of every file under ``path``: changes whenever the table does."""
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        f = files.next()
+        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def zone_list(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned zone list with ``row_order`` (see ``sources.zones.clean_zones``)."""
+    """Cleaned zone list with ``row_order`` and ``last_row`` (see ``sources.zones.clean_zones``).
+
+    Reports of one session share the materialised list while the zone files
+    are unchanged, so each report does not clean and collect it again.
+    """
     use_utc(spark)
+    path = table_path(root, "zones")
+    key = (id(spark), path, _file_version(spark, path))
+    cached = _ZONE_LISTS.get(key)
+    if cached is not None:
+        return cached
     raw = read_table(spark, root, "zones", with_row_order=True)
     good, _ = zones.clean_zones(raw)
-    return bounded_local(good, MAX_LOCAL_ZONES)
+    out = bounded_local(good, MAX_LOCAL_ZONES)
+    if len(_ZONE_LISTS) >= 16:
+        _ZONE_LISTS.clear()
+    _ZONE_LISTS[key] = out
+    return out
 
 
 def zone_rejects(spark: SparkSession, root: str) -> DataFrame:

@@ -62,7 +62,7 @@ def clean_zones(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         good.repartition("zone")
         .groupBy(*ZONE_COLUMNS)
         .agg(F.min("row_order").alias("row_order"), F.max("row_order").alias("last_row"),
-             F.first("c_region_text").alias("c_region_text"))
+             F.min("c_region_text").alias("c_region_text"))
         .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy("zone")))
     )
     zone_list = distinct_rows.filter("versions = 1").select(*ZONE_COLUMNS, "row_order", "last_row")
