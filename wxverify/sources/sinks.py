@@ -85,8 +85,14 @@ def upsert_scores(spark: SparkSession, path: str, new: DataFrame) -> int:
     Only the dates ``new`` touches are rewritten, from a completed staged
     copy.  Empty input is a no-op.  Returns the rows written.
     """
-    touched = new.select("asos_date").distinct()
+    # The new rows are computed once into a staged copy; the dates they touch are few (one per
+    # scored day), so a literal list prunes the stored partitions.
+    stage = scratch_path(spark, "new-scores")
+    new.select(*[f.name for f in SCORES.fields]).write.mode("errorifexists").parquet(stage)
+    new = spark.read.schema(SCORES).parquet(stage)
+    touched = [r.asos_date for r in new.select("asos_date").distinct().collect()]
+    if not touched:
+        return 0
     stored = read_scores(spark, path)
-    stored_touched = stored.join(touched, "asos_date", "left_semi")
-    merged = merge_scores(stored_touched, new)
+    merged = merge_scores(stored.filter(F.col("asos_date").isin(touched)), new)
     return staged_replace_partitions(merged, path, "asos_date", ("zone", "source", "bucket"))
