@@ -154,7 +154,9 @@ def test_upsert_replaces_keys_and_is_idempotent(spark):
     )
     once = merge_scores(stored, new)
     twice = merge_scores(once, new)
-    key = lambda df: sorted((r.bucket, r.n) for r in df.collect())
+    def key(df):
+        return sorted((r.bucket, r.n) for r in df.collect())
+
     assert key(once) == [("A", 5), ("B", 1), ("B", 2), ("C", 3)]
     assert key(twice) == key(once)
     assert key(merge_scores(stored, new.limit(0))) == key(stored)
