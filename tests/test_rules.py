@@ -111,6 +111,7 @@ def test_autumn_overlap_is_dropped(spark):
 
 
 def test_vendor_units_and_codes(spark):
+    # Made-up export lines; the comments name the odd ones.
     zl = spark.createDataFrame([("Z1", 7, 0)], "zone string, c_region int, row_order int")
     lines = spark.createDataFrame(
         [
@@ -129,6 +130,7 @@ def test_vendor_units_and_codes(spark):
 
 
 def test_later_zone_wins_a_shared_region(spark):
+    # Made-up zone list: a byte-order mark, a repeated line, a non-numeric region, a blank row, a conflict.
     raw = spark.createDataFrame(
         [("﻿A", "2", "KA", "", 1.0, 1.0, 0), ("B", "2", "KB", " ", 1.0, 1.0, 1), ("A", "2", "KA", None, 1.0, 1.0, 2),
          ("C", "n/a", "KC", "1", 1.0, 1.0, 3), ("", "3", "", "", None, None, 4), ("D", "4", "KD", "1", 1.0, 1.0, 5),
