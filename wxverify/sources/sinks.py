@@ -8,7 +8,7 @@ that point leaves the live table untouched; a replay writes the same content.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wxverify.schemas import SCORE_KEY, SCORES
@@ -64,12 +64,14 @@ def merge_scores(stored: DataFrame, new: DataFrame) -> DataFrame:
     """Keyed merge: every new row, plus every stored row whose key no new row has.
 
     A stored key present twice stays twice; keys a re-score no longer yields
-    stay.  Merging again with the same new rows gives the same table.
+    stay.  Merging again with the same new rows gives the same table.  Both
+    inputs are read once: their union is grouped by score key (a handful of
+    rows per key) and stored rows are dropped where their key has a new row.
     """
     cols = [f.name for f in SCORES.fields]
-    new = new.select(*cols)
-    keep = stored.select(*cols).join(new.select(*SCORE_KEY).distinct(), list(SCORE_KEY), "left_anti")
-    return keep.unionByName(new)
+    both = stored.select(*cols, F.lit(False).alias("_new")).unionByName(new.select(*cols, F.lit(True).alias("_new")))
+    key_has_new = F.max(F.col("_new").cast("int")).over(Window.partitionBy(*SCORE_KEY))
+    return both.withColumn("_key_new", key_has_new).filter(F.col("_new") | (F.col("_key_new") == 0)).select(*cols)
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
