@@ -23,14 +23,17 @@ def error_drilldown(
 
 
 def error_by_hour_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """Bias and MAE by UTC hour of day per zone and source, exposing clock slips and single bad hours."""
     return ops.error_by_hour_of_day(inputs.bucketed_detail(spark, root))
 
 
 def error_by_lead_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Skill curve: error per zone, source and whole hour of lead time, nowcast to seven days."""
     return ops.error_by_lead_hour(inputs.score_detail(spark, root))
 
 
 def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of absolute error per zone, source and bucket."""
     return ops.error_quantiles(inputs.bucketed_detail(spark, root))
 
 
@@ -52,6 +55,7 @@ def bias_corrected_scores(spark: SparkSession, root: str, split_day: str = defau
 
 
 def source_difference_test(spark: SparkSession, root: str) -> DataFrame:
+    """Paired test of the two sources on shared target hours: mean MAE difference and its t statistic."""
     return ops.source_difference_test(inputs.bucketed_detail(spark, root))
 
 

@@ -39,38 +39,47 @@ def forecast_drift(spark: SparkSession, root: str, target_utc: str = defaults.DR
 
 
 def snapshot_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, forecast horizon and temperature range per snapshot and location."""
     return ops.snapshot_catalog(inputs.history(spark, root))
 
 
 def zone_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshot count, first and last issue time and coordinates per location."""
     return ops.zone_summary(inputs.history(spark, root))
 
 
 def global_summary(spark: SparkSession, root: str, preferred_zone: str = defaults.DEFAULT_ZONE) -> DataFrame:
+    """One-row overview of the history: snapshot and zone counts, time range, zone list, default zone."""
     return ops.global_summary(inputs.history(spark, root), preferred_zone)
 
 
 def forecast_trajectories(spark: SparkSession, root: str) -> DataFrame:
+    """Temperature and precipitation curve of every snapshot, ordered for trajectory charts."""
     return ops.forecast_trajectories(inputs.history(spark, root))
 
 
 def current_conditions(spark: SparkSession, root: str) -> DataFrame:
+    """Headline per location: the five measures of the earliest hour of its newest snapshot."""
     return ops.current_conditions(inputs.history(spark, root))
 
 
 def forecast_stability(spark: SparkSession, root: str) -> DataFrame:
+    """Disagreement between snapshots per location and target hour predicted at least twice."""
     return ops.forecast_stability(inputs.history(spark, root))
 
 
 def stability_by_leadtime(spark: SparkSession, root: str) -> DataFrame:
+    """Mean forecast disagreement per location and six-hour band of longest lead."""
     return ops.stability_by_leadtime(ops.forecast_stability(inputs.history(spark, root)))
 
 
 def snapshot_cadence(spark: SparkSession, root: str) -> DataFrame:
+    """Gaps in minutes between consecutive snapshots per location, and their median and maximum."""
     return ops.snapshot_cadence(inputs.history(spark, root))
 
 
 def location_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows stored per location name, flagging names missing from the zone list; largest first."""
     return ops.location_audit(inputs.history(spark, root), inputs.zone_list(spark, root))
 
 
@@ -80,10 +89,12 @@ def feed_freshness(
     as_of_utc: str = defaults.FRESHNESS_AS_OF,
     limit_min: int = defaults.FRESHNESS_LIMIT_MIN,
 ) -> DataFrame:
+    """Age of each configured zone's newest snapshot at a given moment, flagging stale feeds."""
     return ops.feed_freshness(inputs.history(spark, root), inputs.zone_list(spark, root), as_of_utc, limit_min)
 
 
 def duplicate_snapshot_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Snapshots whose rows were stored more than once (repeated appends)."""
     return ops.duplicate_snapshot_audit(inputs.history(spark, root))
 
 

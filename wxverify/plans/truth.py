@@ -31,6 +31,7 @@ def observations_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def observations_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Station rows whose time cannot be read, set aside with a reason."""
     use_utc(spark)
     return observations.parse_observations(read_table(spark, root, "station_obs"))[1]
 
