@@ -69,3 +69,13 @@ def test_snapshot_ingest_rerun_adds_nothing(spark, data_dir, scratch):
     assert n == ingest.snapshot_ingest(spark, root).count()
     ingest.run_snapshot_ingest(spark, root, f"{scratch}/history", f"{scratch}/rejects")
     assert spark.read.parquet(f"{scratch}/history").count() == n
+
+
+def test_backfill_from_compacted_history_stores_the_same(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    scoring.run_score_backfill(spark, root, f"{scratch}/plain")
+    exports.run_history_compact(spark, root, f"{scratch}/compact")
+    scoring.run_score_backfill(spark, root, f"{scratch}/fast", compacted_history=f"{scratch}/compact")
+    a = [tuple(r) for r in read_scores(spark, f"{scratch}/plain/daily_by_bucket").collect()]
+    b = [tuple(r) for r in read_scores(spark, f"{scratch}/fast/daily_by_bucket").collect()]
+    assert a and comparing.same_rows(a, b)

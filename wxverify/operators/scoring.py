@@ -14,7 +14,11 @@ UNIFIED_COLUMNS = ("snapshot_ts_utc", "valid_ts_utc", "zone", "forecast_tmpf", "
 
 
 def public_forecasts(
-    history: DataFrame, zone_list: DataFrame, valid_from: str | None = None, valid_to: str | None = None
+    history: DataFrame,
+    zone_list: DataFrame,
+    valid_from: str | None = None,
+    valid_to: str | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """Public-feed forecasts of configured zones (exact name match) with a temperature.
 
@@ -22,6 +26,8 @@ def public_forecasts(
     identical, so rows are filtered (temperature, zone, optional UTC target
     date range ``valid_from``..``valid_to``) before the de-duplicating shuffle,
     and the date range reaches the Parquet scan as a pushed filter.
+    ``distinct=True`` says the history is already free of repeats (a compacted
+    copy), which saves the shuffle over the whole history.
     """
     h = history.select(
         "location_name", "snapshot_ts_utc", "valid_ts_utc", nan_to_null("temp_f").alias("temp_f")
@@ -31,7 +37,8 @@ def public_forecasts(
     if valid_to is not None:
         h = h.filter(F.col("valid_ts_utc") < F.to_timestamp(F.lit(valid_to)) + F.expr("INTERVAL 1 DAY"))
     h = h.join(zone_list.select(F.col("zone").alias("location_name")), "location_name", "left_semi")
-    h = h.dropDuplicates(["location_name", "snapshot_ts_utc", "valid_ts_utc"])
+    if not distinct:
+        h = h.dropDuplicates(["location_name", "snapshot_ts_utc", "valid_ts_utc"])
     return h.select(
         "snapshot_ts_utc",
         "valid_ts_utc",

@@ -137,10 +137,18 @@ def unified_forecasts(
     zl: DataFrame | None = None,
     valid_from: str | None = None,
     valid_to: str | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
-    """Both sources' forecasts; a target date range, when given, is applied at the scan."""
+    """Both sources' forecasts; a target date range, when given, is applied at the scan.
+
+    ``history`` replaces the stored history table with a compacted copy
+    (already free of repeats, so it is not de-duplicated again).
+    """
     zl = zone_list(spark, root) if zl is None else zl
-    public = scoring.public_forecasts(read_table(spark, root, "forecast_hourly"), zl, valid_from, valid_to)
+    if history is None:
+        public = scoring.public_forecasts(read_table(spark, root, "forecast_hourly"), zl, valid_from, valid_to)
+    else:
+        public = scoring.public_forecasts(history, zl, valid_from, valid_to, distinct=True)
     vend = vendor_forecasts(spark, root, zl)
     if valid_from is not None:
         vend = vend.filter(F.to_date("valid_ts_utc") >= F.to_date(F.lit(valid_from)))
@@ -155,10 +163,11 @@ def score_detail(
     start: str = defaults.PERIOD_START,
     end: str = defaults.PERIOD_END,
     zl: DataFrame | None = None,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Scored pairs over every date of the period that has truth."""
     zl = zone_list(spark, root) if zl is None else zl
-    forecasts = unified_forecasts(spark, root, zl, start, end)
+    forecasts = unified_forecasts(spark, root, zl, start, end, history)
     return scoring.score_detail(forecasts, hourly_truth(spark, root, start, end, zl))
 
 
