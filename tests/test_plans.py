@@ -25,3 +25,9 @@ def test_flagship_aggregates_map_side(spark, data_dir):
     p = plan(REPORTS["score_by_bucket"](spark, f"{data_dir}/sf0.001"))
     assert p.count("HashAggregate") >= 2 and "partial_" in p
     assert "CartesianProduct" not in p and "BroadcastNestedLoopJoin" not in p
+
+
+def test_daily_score_reads_only_its_window(spark, data_dir):
+    p = plan(REPORTS["daily_score"](spark, f"{data_dir}/sf0.001"))
+    assert "In(capture_file, [2026-03-07.csv,2026-03-08.csv]" in p
+    assert "PushedFilters: [IsNotNull(snapshot_ts_utc), IsNotNull(valid_ts_utc), GreaterThanOrEqual(snapshot_ts_utc" in p
