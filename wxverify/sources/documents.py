@@ -10,8 +10,9 @@ The rows are the union of all tracked times of the document.
 
 Parsing runs per document inside the tasks with ``from_xml`` (no Python).
 The only shuffle groups the exploded (document, time) rows, which also
-collapses documents that landed twice, so the large XML text is never
-shuffled.
+collapses documents that landed twice, so the large XML text is not
+shuffled (``spread_for_parsing`` moves it only when an input arrives as
+fewer splits than there are cores).
 """
 
 from __future__ import annotations
