@@ -79,3 +79,11 @@ def test_backfill_from_compacted_history_stores_the_same(spark, data_dir, scratc
     a = [tuple(r) for r in read_scores(spark, f"{scratch}/plain/daily_by_bucket").collect()]
     b = [tuple(r) for r in read_scores(spark, f"{scratch}/fast/daily_by_bucket").collect()]
     assert a and comparing.same_rows(a, b)
+
+
+def test_flagship_from_compacted_history_is_the_same(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
+    exports.run_history_compact(spark, root, f"{scratch}/compact")
+    a = [tuple(r) for r in scoring.score_by_bucket(spark, root).collect()]
+    b = [tuple(r) for r in scoring.score_by_bucket(spark, root, compacted_history=f"{scratch}/compact").collect()]
+    assert a and comparing.same_rows(a, b)
