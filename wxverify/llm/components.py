@@ -13,17 +13,17 @@ from wxverify.llm.tables import written
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) of every node in ``links``, a table of ``a`` and ``b``.
 
-    In each round every node joins the neighbour that comes first in an order drawn anew, and the links between
-    the nodes that are left go on to the next round.  The number of nodes falls by a constant factor each time, for
-    stars as well as for long chains.  Links of a node with itself only make it a node.
+    In each round every node joins the neighbour that comes first in some order, and the links between the nodes
+    that are left go on to the next round.  The first order is that of the nodes, which folds stars around a small
+    node at once; the others are drawn anew, so that long chains shrink by a constant factor each time.  Links of a node with itself only make it a node.
     """
     nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     steps: list[DataFrame] = []
     while not (links := links.where("a != b")).isEmpty():
         both = links.select(F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
-        turn = F.lit(len(steps))
-        near = both.groupBy("a").agg(F.min_by("b", F.xxhash64("b", turn)).alias("b"))
-        step = near.select("a", F.when(F.xxhash64("a", turn) < F.xxhash64("b", turn), F.col("a")).otherwise(F.col("b")).alias("to"))
+        order = (lambda node: F.xxhash64(node, F.lit(len(steps)))) if steps else F.col
+        near = both.groupBy("a").agg(F.min_by("b", order("b")).alias("b"))
+        step = near.select("a", F.when(order("a") < order("b"), F.col("a")).otherwise(F.col("b")).alias("to"))
         steps.append(written(step, "component-step"))
         ends = (steps[-1].withColumnsRenamed({"a": end, "to": f"{end}_to"}) for end in ("a", "b"))
         moved = reduce(lambda rest, step: rest.join(step, step.columns[0]), ends, links)

@@ -24,6 +24,8 @@ from wxverify.llm.tables import written
 
 #: At a similarity of 0.8 a pair shares no key in 7 cases of a million.
 BANDS, ROWS = 30, 5
+#: Up to so many document ids (64 MB) are sent to every executor.
+SENT_IDS = 8_000_000
 
 
 def _sketch(text: Column, width: int) -> Column:
@@ -55,31 +57,43 @@ def _shingle_set(text: Column, width: int) -> Column:
     return F.arrow_udf(run, "binary")(text)
 
 
-def _similar(left: Column, right: Column, percent: int) -> Column:
-    """Whether two packed sets share at least ``percent`` of their union."""
+def _common(left: Column, right: Column) -> Column:
+    """How many shingles two packed sets share."""
 
-    def alike(a: bytes, b: bytes) -> bool:
-        if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
-            return False
+    def count(a: bytes, b: bytes) -> int:
         both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
         both.sort(kind="stable")
-        common = int((both[1:] == both[:-1]).sum())
-        return 100 * common >= percent * (len(both) - common)
+        return int((both[1:] == both[:-1]).sum())
 
     def run(lefts: pa.Array, rights: pa.Array) -> pa.Array:
-        return pa.array([alike(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)], pa.bool_())
+        return pa.array([count(a.as_py(), b.as_py()) for a, b in zip(lefts, rights)], pa.int64())
 
     run.__annotations__ = {"lefts": pa.Array, "rights": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "boolean")(left, right)
+    return F.arrow_udf(run, "long")(left, right)
 
 
-def _links(pairs: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """Those ``pairs`` (``a`` and ``b``) whose whole texts are similar."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = written(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_set(F.col("text"), width).alias("shingles")), "shingle-sets")
+def _alike(common: Column, n: Column, m: Column, percent: int) -> Column:
+    """Whether sets of ``n`` and ``m`` shingles with ``common`` ones share ``percent`` of their union."""
+    return 100 * common >= percent * (n + m - common)
+
+
+def _texts(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
+    """``doc_id`` and whole shingle set of every document in ``pairs``.
+
+    A list of ids that is known to be short goes to where the texts are; otherwise both are shuffled.
+    """
+    wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
+    return written(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_set(F.col("text"), width).alias("shingles")), "shingle-sets")
+
+
+def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
+    """``pairs`` (``a`` and ``b``) with the sizes of their shingle sets, ``n`` and ``m``, and the ``common`` shingles."""
+    sets = _texts(docs, pairs, width)
     one, other = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
-    met = pairs.join(one, "a").join(other, "b")
-    return written(met.where(_similar(F.col("a_set"), F.col("b_set"), percent)).select("a", "b"), "links")
+    size = lambda c: (F.octet_length(c) / 8).cast("long")
+    met = pairs.join(other, "b").join(one, "a")
+    return written(met.select("a", "b", size("a_set").alias("n"), size("b_set").alias("m"), _common(F.col("a_set"), F.col("b_set")).alias("common")), "compared")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -98,21 +112,27 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     members = usable.join(classes, ["same", "doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
     leaders = members.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
-    met = written(members.join(leaders.drop("last"), "key"), "shared-keys")
-    first = _links(met.where("leader != doc_id").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), docs, width, percent)
+    met = written(members.join(leaders.drop("last"), "key").where("leader != doc_id"), "shared-keys")
+    led = _compared(met.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), docs, width)
+    linked = lambda df: df.where(_alike(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b")
 
-    groups = connected_components(first)
+    groups = connected_components(linked(led))
     group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"{of}_group"))
     placed = (
-        met.join(group("doc_id"), "doc_id", "left").join(group("leader"), "leader", "left")
-        .select("key", "doc_id", F.coalesce("doc_id_group", "doc_id").alias("group"), F.coalesce("leader_group", "leader").alias("main"), "leader")
-        .where("doc_id != leader")
+        led.join(group("b"), "b", "left").join(group("a"), "a", "left")
+        .select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "m", "common",
+                F.coalesce("b_group", "b").alias("group"), F.coalesce("a_group", "a").alias("main"))
     )
-    apart = placed.where("group != main").select("key", F.col("doc_id").alias("x"), F.col("group").alias("x_group"))
-    rest = apart.join(placed, "key").where("x_group != group").select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b"))
-    second = _links(written(rest.distinct(), "further-pairs"), docs, width, percent)
-
-    components = connected_components(first.union(second))
+    placed = written(met.join(placed, ["leader", "doc_id"]).drop("leader"), "placed")
+    apart = placed.where("group != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "m", "common", "group")])
+    # Two members share no more than both share with the leader, and of the rest no more than the smaller has.
+    most = F.least("x_common", "common") + F.least(F.col("x_m") - F.col("x_common"), F.col("m") - F.col("common"))
+    possible = (F.col("x_group") != F.col("group")) & _alike(most, F.col("x_m"), F.col("m"), percent)
+    rest = apart.join(placed.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & possible)
+    pairs = rest.select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct()
+    further = _compared(written(pairs, "further-pairs"), docs, width)
+
+    components = connected_components(linked(led).union(linked(further)))
     named = classes.join(components, classes["doc_id"] == components["node"], "left")
     named = named.select("same", F.coalesce("component", "doc_id").alias("component_id"))
     found = sketches.join(named, "same", "left").select(
