@@ -6,6 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# A cast alone would also take suffixes such as "72F" and hexadecimal numbers.
+DECIMAL = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def nan_to_null(c: Column | str) -> Column:
     """NaN becomes NULL; missing is always NULL, never NaN or 0."""
     c = F.col(c) if isinstance(c, str) else c
@@ -13,10 +17,11 @@ def nan_to_null(c: Column | str) -> Column:
 
 
 def parse_number(c: Column | str) -> Column:
-    """Text read as a finite decimal number, else NULL ('M', 'T', blank, 'NaN', junk)."""
+    """Text read as a finite decimal number, else NULL ('M', 'T', blank, 'NaN', '72F', '0x1p3')."""
     c = F.col(c) if isinstance(c, str) else c
-    v = F.trim(c).try_cast("double")
-    return F.when(F.isnan(v) | (F.abs(v) == float("inf")), F.lit(None).cast("double")).otherwise(v)
+    t = F.trim(c)
+    v = F.when(t.rlike(DECIMAL), t.try_cast("double"))
+    return F.when(F.abs(v) < float("inf"), v)
 
 
 def parse_whole_number(c: Column | str) -> Column:

@@ -1,3 +1,3 @@
 -- with: zone_list
--- Zones keyed by station code (icao without its leading 'K').
-SELECT substr(icao, 2) AS station, zone, c_region, icao FROM zone_list WHERE starts_with(icao, 'K')
+-- Every zone with its station code (icao without its leading 'K', else NULL).
+SELECT CASE WHEN starts_with(icao, 'K') THEN substr(icao, 2) END AS station, zone, c_region, icao FROM zone_list

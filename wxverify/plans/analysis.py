@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxverify.operators import detail as ops
-from wxverify.plans import defaults, inputs, scoring
+from wxverify.plans import defaults, inputs
 from wxverify.sources import vendor
 from wxverify.sources.tables import read_table
 
@@ -15,7 +17,7 @@ def error_drilldown(
     spark: SparkSession, root: str, zone: str = defaults.DRILL_ZONE, day: str = defaults.SCORE_DAY
 ) -> DataFrame:
     """Scored rows of one zone and day (all buckets), ordered by hour, source and lead."""
-    _, detail = scoring._day_detail(spark, root, day)
+    detail = inputs.score_detail(spark, root, day, day)
     d = detail.filter((F.col("zone") == zone) & (F.col("asos_date") == day))
     return d.select(
         "valid_ts_utc", "source", "snapshot_ts_utc", "leadtime_h", "forecast_tmpf", "tmpf_observed", "error"
@@ -38,8 +40,9 @@ def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, root: str, split_day: str, zl: DataFrame | None = None) -> DataFrame:
-    d = inputs.bucketed_detail(spark, root, zl)
-    return ops.bias_correction_fit(d.filter(F.col("asos_date") < split_day))
+    # As an end of the period, the split reaches the scan of the history.
+    last = (dt.date.fromisoformat(split_day) - dt.timedelta(days=1)).isoformat()
+    return ops.bias_correction_fit(inputs.bucketed_detail(spark, root, zl, end=last))
 
 
 def bias_correction_fit(spark: SparkSession, root: str, split_day: str = defaults.FIT_SPLIT_DAY) -> DataFrame:
@@ -50,7 +53,7 @@ def bias_correction_fit(spark: SparkSession, root: str, split_day: str = default
 def bias_corrected_scores(spark: SparkSession, root: str, split_day: str = defaults.FIT_SPLIT_DAY) -> DataFrame:
     """Walk-forward check: the correction fitted before ``split_day`` applied on and after it."""
     zl = inputs.zone_list(spark, root)
-    test = inputs.bucketed_detail(spark, root, zl).filter(F.col("asos_date") >= split_day)
+    test = inputs.bucketed_detail(spark, root, zl, start=split_day)
     return ops.bias_corrected_scores(test, _fit(spark, root, split_day, zl))
 
 

@@ -13,7 +13,7 @@ from wxverify.operators import scores as score_ops
 from wxverify.plans import inputs
 from wxverify.schemas import SCORES
 from wxverify.sources.history import distinct_history
-from wxverify.sources.sinks import path_exists
+from wxverify.sources.sinks import in_ranges, path_exists
 from wxverify.sources.tables import table_path
 
 VERSIONS = "_versions"
@@ -42,8 +42,7 @@ def run_history_compact(spark: SparkSession, root: str, dest: str) -> str:
     version = f"{dest.rstrip('/')}/v-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     out = history_compact(spark, root).withColumn("snapshot_date", F.to_date("snapshot_ts_utc"))
     (
-        out.repartition("snapshot_date")
-        .sortWithinPartitions("snapshot_date", "location_name", "snapshot_ts_utc", "valid_ts_utc")
+        in_ranges(out, "snapshot_date", "location_name", "snapshot_ts_utc", "valid_ts_utc")
         .write.mode("errorifexists")
         .partitionBy("snapshot_date")
         .parquet(version)

@@ -10,13 +10,13 @@ from wxverify.sources.documents import DOC_KEY
 from wxverify.session import use_utc
 from wxverify.sources import documents
 from wxverify.sources.history import HISTORY_KEY
-from wxverify.sources.sinks import append_partitions, path_exists
+from wxverify.sources.sinks import append_partitions, path_exists, stage
 from wxverify.sources.tables import read_table
 
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return documents.parse_documents(documents.spread_for_parsing(read_table(spark, root, "forecast_docs")))
+    return documents.parse_documents(read_table(spark, root, "forecast_docs"))
 
 
 def snapshot_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -56,6 +56,6 @@ def append_new_rows(rows: DataFrame, history_path: str, rejects: DataFrame | Non
 
 
 def run_snapshot_ingest(spark: SparkSession, root: str, history_path: str, rejects_path: str) -> None:
-    """Parse every landed document, append its rows and write the rejects with a reason."""
-    parsed = _parsed(spark, root)
+    """Parse every landed document once, append its rows and write the rejects with a reason."""
+    parsed = stage(_parsed(spark, root), "parsed-documents")
     append_new_rows(documents.document_rows(parsed), history_path, documents.document_rejects(parsed), rejects_path)

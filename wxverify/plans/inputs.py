@@ -7,65 +7,22 @@ from pyspark.sql import functions as F
 
 from wxverify.operators import scoring, truth
 from wxverify.plans import defaults
+from wxverify.schemas import SCORE_DETAIL
 from wxverify.session import use_utc
 from wxverify.sources import observations, vendor, zones
 from wxverify.sources.history import typed_history
-from wxverify.sources.tables import read_table, table_path
+from wxverify.sources.sinks import path_exists, read_scores
+from wxverify.sources.tables import read_table
 
-
-# A zone list up to this many rows is materialised once per report and broadcast to every join.
-MAX_LOCAL_ZONES = 100_000
-
-
-def bounded_local(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` as a local relation when it has at most ``max_rows`` rows, else unchanged.
-
-    A small dimension that several joins use is then computed once and
-    broadcast (its size is proven by the count); a larger one keeps its lazy
-    plan and is joined by shuffle.
-    """
-    rows = df.limit(max_rows + 1).collect()
-    if len(rows) > max_rows:
-        return df
-    return df.sparkSession.createDataFrame(rows, df.schema)
-
-
-# Materialised zone lists per session and zone-file version (a handful of small tables).
-_ZONE_LISTS: dict = {}
-
-
-def _file_version(spark: SparkSession, path: str) -> tuple:
-    """(path, size, modification time) of every file under ``path``: changes whenever the table does."""
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        f = files.next()
-        out.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return tuple(sorted(out))
+# Folders of a store that the scoring jobs write.
+DETAIL = "hourly_detail"
+SCORES_BY_BUCKET = "daily_by_bucket"
 
 
 def zone_list(spark: SparkSession, root: str) -> DataFrame:
-    """Cleaned zone list with ``row_order`` and ``last_row`` (see ``sources.zones.clean_zones``).
-
-    Reports of one session share the materialised list while the zone files
-    are unchanged, so each report does not clean and collect it again.
-    """
+    """Cleaned zone list with ``row_order`` and ``last_row`` (see ``sources.zones.clean_zones``)."""
     use_utc(spark)
-    path = table_path(root, "zones")
-    key = (id(spark), path, _file_version(spark, path))
-    cached = _ZONE_LISTS.get(key)
-    if cached is not None:
-        return cached
-    raw = read_table(spark, root, "zones", with_row_order=True)
-    good, _ = zones.clean_zones(raw)
-    out = bounded_local(good, MAX_LOCAL_ZONES)
-    if len(_ZONE_LISTS) >= 16:
-        _ZONE_LISTS.clear()
-    _ZONE_LISTS[key] = out
-    return out
+    return zones.clean_zones(read_table(spark, root, "zones", with_row_order=True))[0]
 
 
 def zone_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -165,16 +122,31 @@ def score_detail(
     zl: DataFrame | None = None,
     history: DataFrame | None = None,
 ) -> DataFrame:
-    """Scored pairs over every date of the period that has truth."""
+    """Scored pairs over every date of the period that has truth.
+
+    Where ``root`` is a store that the scoring jobs wrote, these are its stored pairs.
+    """
+    if path_exists(spark, f"{root}/{DETAIL}"):
+        stored = spark.read.schema(SCORE_DETAIL).parquet(f"{root}/{DETAIL}")
+        return stored.filter(F.col("asos_date").between(start, end)).select(*SCORE_DETAIL.fieldNames())
     zl = zone_list(spark, root) if zl is None else zl
     forecasts = unified_forecasts(spark, root, zl, start, end, history)
     return scoring.score_detail(forecasts, hourly_truth(spark, root, start, end, zl))
 
 
-def bucketed_detail(spark: SparkSession, root: str, zl: DataFrame | None = None) -> DataFrame:
-    return score_detail(spark, root, zl=zl).filter(F.col("bucket").isNotNull())
+def bucketed_detail(
+    spark: SparkSession,
+    root: str,
+    zl: DataFrame | None = None,
+    start: str = defaults.PERIOD_START,
+    end: str = defaults.PERIOD_END,
+) -> DataFrame:
+    return score_detail(spark, root, start, end, zl).filter(F.col("bucket").isNotNull())
 
 
 def score_history(spark: SparkSession, root: str) -> DataFrame:
+    """Stored daily scores: table ``score_history``, or what the scoring jobs wrote if ``root`` is their store."""
     use_utc(spark)
+    if path_exists(spark, f"{root}/{SCORES_BY_BUCKET}"):
+        return read_scores(spark, f"{root}/{SCORES_BY_BUCKET}")
     return read_table(spark, root, "score_history")

@@ -10,9 +10,8 @@ The rows are the union of all tracked times of the document.
 
 Parsing runs per document inside the tasks with ``from_xml`` (no Python).
 The only shuffle groups the exploded (document, time) rows, which also
-collapses documents that landed twice, so the large XML text is not
-shuffled (``spread_for_parsing`` moves it only when an input arrives as
-fewer splits than there are cores).
+collapses documents that landed twice, so the large XML text is never
+shuffled.  How many tasks parse is up to the reader's split size.
 """
 
 from __future__ import annotations
@@ -44,6 +43,10 @@ DOCUMENT_SCHEMA = (
 )
 
 
+# The parser stops at the end of the root element; only blanks, comments and instructions may follow it.
+_ASIDE = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
+ONE_ROOT = rf"(?s)^\uFEFF?{_ASIDE}<([\w.:-]++)(?>[^>]*+(?<=/)>|.*?</\1\s*+>){_ASIDE}$"
+
 _ENTRY_ARRAY = "array<struct<measure: string, pos: int, t: string, value: double>>"
 
 
@@ -106,7 +109,10 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
         def with_entries(entries: Column) -> Column:
             reason = (
-                F.when(d.isNull() | d.getField("_corrupt_record").isNotNull(), F.lit("not well-formed XML"))
+                F.when(
+                    d.isNull() | d.getField("_corrupt_record").isNotNull() | ~F.regexp_like("xml", F.lit(ONE_ROOT)),
+                    F.lit("not well-formed XML"),
+                )
                 .when(params.isNull() | (F.size(params) == 0), F.lit("no parameters element"))
                 .when(F.size(entries) == 0, F.lit("no tracked value pairs with a readable time"))
             )
@@ -122,15 +128,17 @@ def parse_documents(docs: DataFrame) -> DataFrame:
 
 def document_rejects(parsed: DataFrame) -> DataFrame:
     """One row per distinct rejected document key, with its reason."""
-    r = parsed.filter(F.col("reason").isNotNull()).select(*DOC_KEY, "reason")
-    return r.groupBy(*DOC_KEY).agg(F.min("reason").alias("reason"))
+    # A filter before the grouping would move below the parse and repeat it.
+    return parsed.groupBy(*DOC_KEY).agg(F.min("reason").alias("reason")).filter(F.col("reason").isNotNull())
 
 
 def document_rows(parsed: DataFrame) -> DataFrame:
     """Hourly forecast rows of the accepted documents (one per document and tracked time)."""
-    long = parsed.select("location_name", "lat", "lon", "snapshot_ts_utc", F.explode("entries").alias("e")).select(
+    long = parsed.select("location_name", "lat", "lon", "snapshot_ts_utc", F.explode_outer("entries").alias("e")).select(
         "location_name", "lat", "lon", "snapshot_ts_utc", "e.measure", "e.pos", "e.t", "e.value"
     )
+    # An inner explode would make Spark filter on the entries first, which parses every document again.
+    long = long.filter(F.col("measure").isNotNull())
     long = long.withColumn("valid_ts_utc", _instant(F.col("t"))).withColumn(
         "valid_ts_local", F.to_timestamp_ntz(F.substring("t", 1, 19), F.lit("yyyy-MM-dd'T'HH:mm:ss"))
     )
@@ -150,15 +158,3 @@ def document_rows(parsed: DataFrame) -> DataFrame:
         "hour_offset", F.bround(lead, 0).cast("long")
     )
     return out.select(*[F.col(f.name).cast(f.dataType) for f in FORECAST_HOURLY.fields])
-
-
-def spread_for_parsing(docs: DataFrame) -> DataFrame:
-    """Spread documents over the cluster's cores when the scan yields fewer partitions than that.
-
-    Parsing is CPU-heavy per row; a few large files can arrive as a single
-    split.  With many input splits (the large-scale case) nothing is moved.
-    """
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < cores:
-        return docs.repartition(cores)
-    return docs

@@ -22,19 +22,32 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def in_ranges(df: DataFrame, *cols: str) -> DataFrame:
+    """``df`` dealt out in sorted ranges of ``cols``.
+
+    A large date is then written by many tasks, each a range of its rows, and
+    small dates share one; files stay few and well ordered.
+    """
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)
+
+
 def replace_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: tuple[str, ...] = ()) -> None:
     """Replace exactly the partitions present in ``df``; others stay.
 
     Writes nothing for an empty result (the caller decides whether that is an
-    error).  Rows are clustered by partition and sorted so each date is
-    written by few tasks into few, well-ordered files.
+    error).
     """
-    out = df.repartition(partition_col)
-    if sort_cols:
-        out = out.sortWithinPartitions(partition_col, *sort_cols)
+    out = in_ranges(df, partition_col, *sort_cols)
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
 
 
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """``df`` written completely to a fresh shared folder, and read from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def staged_replace_partitions(
     df: DataFrame, path: str, partition_col: str, sort_cols: tuple[str, ...] = ()
 ) -> int:
@@ -42,10 +55,7 @@ def staged_replace_partitions(
 
     Returns the number of staged rows; with none, nothing is replaced.
     """
-    spark = df.sparkSession
-    stage = scratch_path(spark, "stage")
-    df.write.mode("errorifexists").parquet(stage)
-    staged = spark.read.schema(df.schema).parquet(stage)
+    staged = stage(df)
     n = staged.count()
     if n:
         replace_partitions(staged, path, partition_col, sort_cols)
@@ -54,9 +64,7 @@ def staged_replace_partitions(
 
 def append_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: tuple[str, ...] = ()) -> None:
     """Append rows, partitioned by ``partition_col`` (never rewrites existing files)."""
-    out = df.repartition(partition_col)
-    if sort_cols:
-        out = out.sortWithinPartitions(partition_col, *sort_cols)
+    out = in_ranges(df, partition_col, *sort_cols)
     out.write.mode("append").partitionBy(partition_col).parquet(path)
 
 
@@ -89,9 +97,7 @@ def upsert_scores(spark: SparkSession, path: str, new: DataFrame) -> int:
     """
     # The new rows are computed once into a staged copy; the dates they touch are few (one per
     # scored day), so a literal list prunes the stored partitions.
-    stage = scratch_path(spark, "new-scores")
-    new.select(*[f.name for f in SCORES.fields]).write.mode("errorifexists").parquet(stage)
-    new = spark.read.schema(SCORES).parquet(stage)
+    new = stage(new.select(*[f.name for f in SCORES.fields]), "new-scores")
     touched = [r.asos_date for r in new.select("asos_date").distinct().collect()]
     if not touched:
         return 0

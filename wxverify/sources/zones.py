@@ -38,7 +38,7 @@ def clean_zones(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     c_region_text = _clean_text(F.col("c_region"))
     cleaned = raw.select(
         _clean_text(F.col("zone")).alias("zone"),
-        parse_whole_number(c_region_text).cast("int").alias("c_region"),
+        parse_whole_number(c_region_text).try_cast("int").alias("c_region"),
         _clean_text(F.col("icao")).alias("icao"),
         F.nullif(_clean_text(F.col("wban")), F.lit("")).alias("wban"),
         F.col("lat").cast("double").alias("lat"),
@@ -85,7 +85,6 @@ def region_lookup(zone_list: DataFrame) -> DataFrame:
 
 
 def station_lookup(zone_list: DataFrame) -> DataFrame:
-    """Zones keyed by their station code: ``icao`` without its leading 'K'."""
-    return zone_list.filter(F.col("icao").startswith("K")).select(
-        F.substring("icao", 2, 1_000_000).alias("station"), "zone", "c_region", "icao"
-    )
+    """Every zone with its station code: ``icao`` without its leading 'K', NULL for any other ``icao``."""
+    station = F.when(F.col("icao").startswith("K"), F.substring("icao", 2, 1_000_000))
+    return zone_list.select(station.alias("station"), "zone", "c_region", "icao")

@@ -20,7 +20,7 @@ from wxverify.operators import truth as truth_ops
 from wxverify.sources import observations
 from wxverify.sources.sinks import read_scores, staged_replace_partitions, upsert_scores
 from wxverify.sources.zones import station_lookup
-from wxverify.streaming.common import path_exists, read_readings, start_batches, write_batch_part
+from wxverify.streaming.common import path_exists, read_readings, start_batches, write_readings
 
 
 def seed_scores(spark: SparkSession, stored: DataFrame, store: str) -> None:
@@ -44,8 +44,7 @@ def start_score_upsert(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed, _ = observations.parse_observations(batch)
-        write_batch_part(parsed.withColumn("date", F.to_date("ts")), f"{store}/readings", batch_id, "date")
-        mine = spark.read.parquet(f"{store}/readings/batch_id={batch_id}")
+        mine = write_readings(parsed, f"{store}/readings", batch_id)
         days = sorted(
             r.d
             for r in mine.select(F.date_format(F.to_date("ts"), "yyyy-MM-dd").alias("d")).distinct().collect()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxverify.plans.ingest import append_new_rows
 from wxverify.sources import documents
+from wxverify.sources.sinks import stage
 from wxverify.streaming.common import start_batches
 
 
@@ -21,7 +22,7 @@ def start_snapshot_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = documents.parse_documents(documents.spread_for_parsing(batch))
+        parsed = stage(documents.parse_documents(batch), "parsed-documents")
         append_new_rows(
             documents.document_rows(parsed), history_path, documents.document_rejects(parsed), rejects_path
         )

@@ -2,9 +2,10 @@
 
 State lives in plain tables under ``store``:
 
-* ``readings/batch_id=<n>`` - parsed readings of each micro-batch (a replay
-  overwrites its own part);
-* ``watermark/batch_id=<n>`` - the newest reading time each batch saw;
+* ``readings/date=<d>/batch=<n>`` - parsed readings of each micro-batch (a
+  replay overwrites its own part);
+* ``watermark/slot=<0 or 1>`` - the newest reading time seen up to a batch;
+  even and odd batches take turns, so a replay finds its predecessor's;
 * ``truth/valid_date=<d>`` - the emitted hourly truth.
 
 An hour is emitted once its window (30 minutes after the hour) lies behind
@@ -27,16 +28,22 @@ from wxverify.operators import truth as truth_ops
 from wxverify.sources import observations
 from wxverify.sources.sinks import staged_replace_partitions
 from wxverify.sources.zones import station_lookup
-from wxverify.streaming.common import path_exists, read_readings, start_batches, write_batch_part
+from wxverify.streaming.common import path_exists, read_readings, start_batches, write_readings
 
 WINDOW = dt.timedelta(minutes=truth_ops.WINDOW_MIN)
 KEY = ["zone", "valid_ts_utc"]
 
 
-def _watermark(spark: SparkSession, store: str):
-    if not path_exists(spark, f"{store}/watermark"):
+WATERMARK = "batch long, max_ts timestamp"
+
+
+def _watermark(spark: SparkSession, store: str, before: int | None = None):
+    """The newest reading time seen, or seen by the batches before ``before``."""
+    slots = [s for s in (f"{store}/watermark/slot={i}" for i in (0, 1)) if path_exists(spark, s)]
+    if not slots:
         return None
-    return spark.read.parquet(f"{store}/watermark").agg(F.max("max_ts")).first()[0]
+    seen = spark.read.schema(WATERMARK).parquet(*slots)
+    return (seen if before is None else seen.filter(F.col("batch") < before)).agg(F.max("max_ts")).first()[0]
 
 
 def _dates(lo: dt.date, hi: dt.date) -> list[dt.date]:
@@ -80,14 +87,11 @@ def start_hourly_truth(
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         parsed, _ = observations.parse_observations(batch)
-        write_batch_part(parsed.withColumn("date", F.to_date("ts")), f"{store}/readings", batch_id, "date")
-        mine = spark.read.parquet(f"{store}/readings/batch_id={batch_id}")
-        old_wm = _watermark(spark, store)
-        batch_max = mine.agg(F.max("ts")).first()[0]
-        write_batch_part(
-            spark.createDataFrame([(batch_max,)], "max_ts timestamp"), f"{store}/watermark", batch_id
-        )
-        wm = _watermark(spark, store)
+        mine = write_readings(parsed, f"{store}/readings", batch_id)
+        old_wm = _watermark(spark, store, before=batch_id)
+        wm = max((t for t in (old_wm, mine.agg(F.max("ts")).first()[0]) if t is not None), default=None)
+        newest = spark.createDataFrame([(batch_id, wm)], WATERMARK)
+        newest.coalesce(1).write.mode("overwrite").parquet(f"{store}/watermark/slot={batch_id % 2}")
         if wm is None:
             return
         # Dates of the hours this batch's readings can serve (a reading serves hours up to 30 min away).
