@@ -8,7 +8,12 @@ from wxverify.plans import exports, history, inputs, reports
 
 def test_zone_report_matches_its_parts(spark, data_dir):
     root = f"{data_dir}/odd"
-    recs = {r.location_name: json.loads(r.report) for r in exports.zone_report_export(spark, root).collect()}
+    rows = exports.zone_report_export(spark, root).collect()
+    recs = {r.location_name: json.loads(r.report) for r in rows if r.section == "summary"}
+    snapshots = {(r.location_name, r.snapshot_ts_utc) for r in inputs.history(spark, root).select("location_name", "snapshot_ts_utc").collect()}
+    assert {(r.location_name, r.item) for r in rows if r.section == "trajectory"} == snapshots
+    revised = {(r.location_name, r.valid_ts_utc) for r in history.revised_hours(spark, root).collect()}
+    assert {(r.location_name, r.item) for r in rows if r.section == "revision"} == revised
     summary = {r.location_name: r for r in history.zone_summary(spark, root).collect()}
     assert set(recs) == set(summary)
     latest = {}
@@ -20,6 +25,7 @@ def test_zone_report_matches_its_parts(spark, data_dir):
     for loc, rec in recs.items():
         assert set(rec) == {"meta", "headline", "latest_curve", "stability", "accuracy"}
         assert rec["meta"]["n_snapshots"] == summary[loc].n_snapshots
+        assert (rec["meta"]["median_gap_min"] is None) == (summary[loc].n_snapshots == 1)
         assert len(rec["latest_curve"]) == latest[loc]
         assert len(rec["accuracy"]) == pooled.get(loc, 0)
         assert "temp_f" in rec["headline"]  # NULL measures are written, not dropped

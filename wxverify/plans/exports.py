@@ -95,14 +95,16 @@ def _or_empty(name: str):
 
 
 def zone_report_export(spark: SparkSession, root: str) -> DataFrame:
-    """One JSON report per location for the dashboard.
-
-    The record nests only parts whose size is bounded per location: metadata,
-    headline, the newest snapshot's curve (one horizon), stability per lead
-    band and pooled accuracy per source and bucket.  Trajectories and
-    revisions grow with the history, so they are exported beside it as
-    datasets partitioned by location (``run_zone_report_export``) instead of
-    being gathered into one record.
+    """The dashboard's report of each location, as JSON records by section.
+
+    * ``summary``: one record with metadata, headline, the newest snapshot's
+      curve, stability per lead band, and pooled accuracy.
+    * ``trajectory``: one record per snapshot, with its curve.
+    * ``revision``: one record per target hour that several snapshots
+      predicted, with how the prediction moved.
+
+    ``item`` is the snapshot's or the target's time.  A location's history
+    grows without limit, so it's spread over records and never nested in one.
     """
     h = inputs.history(spark, root)
     meta = hist.zone_summary(h)
@@ -118,25 +120,42 @@ def zone_report_export(spark: SparkSession, root: str) -> DataFrame:
     accuracy = pooled.groupBy(F.col("zone").alias("location_name")).agg(
         F.sort_array(F.collect_list(F.struct("source", "bucket", "total_obs", "days", "weighted_mae", "weighted_bias", "first_date", "last_date"))).alias("accuracy")
     )
+    gaps = hist.snapshot_cadence(h).select("location_name", "median_gap_min")
     rec = (
-        meta.join(headline, "location_name", "left")
+        meta.join(gaps, "location_name", "left")
+        .join(headline, "location_name", "left")
         .join(latest, "location_name", "left")
         .join(stability, "location_name", "left")
         .join(accuracy, "location_name", "left")
     )
     report = F.struct(
-        F.struct("n_snapshots", F.date_format("first_snap", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("first_snap"),
+        F.struct("n_snapshots", "median_gap_min", F.date_format("first_snap", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("first_snap"),
                  F.date_format("last_snap", "yyyy-MM-dd'T'HH:mm:ss'Z'").alias("last_snap"), "lat", "lon").alias("meta"),
         F.col("headline"),
         *[_or_empty(c).alias(c) for c in ("latest_curve", "stability", "accuracy")],
     )
     opts = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'"}
-    return rec.select("location_name", F.to_json(report, opts).alias("report"))
+    record = lambda df, section, item, body: df.select(
+        "location_name", F.lit(section).alias("section"), item.cast("timestamp").alias("item"), F.to_json(body, opts).alias("report")
+    )
+    curves = hist.forecast_trajectories(h).groupBy("location_name", "snapshot_ts_utc").agg(
+        F.sort_array(F.collect_list(F.struct("valid_ts_utc", "temp_f", "precip_prob_pct"))).alias("curve")
+    )
+    moved = hist.drift_vs_latest(h).groupBy("location_name", "valid_ts_utc").agg(
+        F.count(F.lit(1)).alias("n_snapshots"),
+        F.min_by("temp_f", "snapshot_ts_utc").alias("first_temp_f"),
+        F.max_by("temp_f", "snapshot_ts_utc").alias("last_temp_f"),
+        F.min("temp_f").alias("lowest_temp_f"),
+        F.max("temp_f").alias("highest_temp_f"),
+    )
+    told = [c for c in moved.columns if c not in ("location_name", "valid_ts_utc")]
+    return (
+        record(rec, "summary", F.lit(None), report)
+        .unionByName(record(curves, "trajectory", F.col("snapshot_ts_utc"), F.struct("curve")))
+        .unionByName(record(moved, "revision", F.col("valid_ts_utc"), F.struct(*told)))
+    )
 
 
 def run_zone_report_export(spark: SparkSession, root: str, dest: str) -> None:
-    """Write the per-location reports as JSON lines, and trajectories and revisions partitioned by location."""
-    zone_report_export(spark, root).write.mode("overwrite").json(f"{dest}/reports")
-    h = inputs.history(spark, root)
-    hist.forecast_trajectories(h).write.mode("overwrite").partitionBy("location_name").parquet(f"{dest}/trajectories")
-    hist.drift_vs_latest(h).write.mode("overwrite").partitionBy("location_name").parquet(f"{dest}/revisions")
+    """Write the records as JSON lines, each location's close together."""
+    in_ranges(zone_report_export(spark, root), "location_name", "section", "item").write.mode("overwrite").json(dest)
