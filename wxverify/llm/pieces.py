@@ -24,9 +24,9 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 #: Rows of results leave a task in batches of about this many bytes.
-BATCH_BYTES = 32 << 20
+BATCH_BYTES = 8 << 20
 #: Segmented words are forgotten once they take about this much memory; the next text starts afresh.
-MEMO_CHARS = 40 << 20
+MEMO_BYTES = 48 << 20
 
 ENCODED_FIELDS = "token_ids binary, span_starts binary, span_ends binary"
 
@@ -70,7 +70,7 @@ class CharacterMap:
 
 
 class PieceEncoder:
-    """Encodes texts with one model, with spans, and decodes ids."""
+    """Encodes texts with one model, with spans."""
 
     def __init__(self, model: bytes) -> None:
         import sentencepiece as spm
@@ -103,7 +103,7 @@ class PieceEncoder:
         self.special = re.compile(b"[" + re.escape(starts) + b"]") if starts else None
         self.ids: dict[str, bytes] = {}
         self.sizes: dict[str, bytes] = {}
-        self.memo_chars = 0
+        self.memo_bytes = 0
 
     def normalise(self, data: bytes) -> tuple[bytes, np.ndarray]:
         """Normalised bytes, and for each of them and the end the source byte it came from."""
@@ -155,12 +155,12 @@ class PieceEncoder:
 
     def learn(self, words: set[str]) -> None:
         """Remember the packed ids of normalised words, and the packed byte width of each piece."""
-        if self.memo_chars > MEMO_CHARS:
+        if self.memo_bytes > MEMO_BYTES:
             self.ids.clear()
             self.sizes.clear()
-            self.memo_chars = 0
+            self.memo_bytes = 0
         fresh = list(words.difference(self.ids))
-        self.memo_chars += sum(map(len, fresh)) + 100 * len(fresh)
+        self.memo_bytes += sum(map(len, fresh)) + 350 * len(fresh)
         found = self.segmenter.encode(fresh, num_threads=1) if fresh else []
         ids = np.fromiter((i for piece in found for i in piece), np.int64)
         sizes = self.widths[ids]
@@ -188,10 +188,6 @@ class PieceEncoder:
         stops = np.concatenate([[0] * bool(bos), spans[1:] if len(ends) else [], total if eos else []])
         return bos + ids + eos, starts.astype("<u4").tobytes(), stops.astype("<u4").tobytes()
 
-    def decode(self, packed: bytes | None) -> str | None:
-        """The text that the library decodes the packed ids to."""
-        return None if packed is None else self.library.decode(np.frombuffer(packed, "<u4").tolist())
-
 
 def _read_model(model_path: str | None) -> bytes:
     with open(model_path or default_model_path(), "rb") as file:
@@ -238,9 +234,11 @@ def decoded_text(token_ids, model_path: str | None = None):
     model = _read_model(model_path)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = PieceEncoder(model)
+        import sentencepiece as spm
+
+        library = spm.SentencePieceProcessor(model_proto=model)
         for batch in batches:
-            yield pa.array([encoder.decode(v.as_py()) for v in batch], pa.string())
+            yield pa.array([library.decode(np.frombuffer(v.as_py(), "<u4").tolist()) if v.is_valid else None for v in batch], pa.string())
 
     run.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(run, "string")(token_ids)
