@@ -26,7 +26,7 @@ SPACE = "▁"
 #: Rows of results leave a task in batches of about this many bytes.
 BATCH_BYTES = 8 << 20
 #: Segmented words are forgotten once they take about this much memory; the next text starts afresh.
-MEMO_BYTES = 48 << 20
+MEMO_BYTES = 96 << 20
 
 ENCODED_FIELDS = "token_ids binary, span_starts binary, span_ends binary"
 
