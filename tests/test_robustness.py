@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wxverify.functions.numbers import parse_number
 from wxverify.operators import scores as score_ops
 from wxverify.operators import truth as truth_ops
+from wxverify.operators.detail import skill_vs_persistence
 from wxverify.plans import ingest, inputs, reports, scoring
 from wxverify.schemas import FORECAST_DOCS, SCORES, STATION_OBS
 from wxverify.sources import documents, observations, sinks
@@ -98,3 +99,15 @@ def test_reports_read_what_the_jobs_store(spark, data_dir, scratch):
     assert stored > 0 and inputs.score_history(spark, scratch).count() == stored
     assert reports.pooled_accuracy(spark, scratch).count() == stored
     assert inputs.score_detail(spark, scratch).count() > 0
+
+
+def test_persistence_holds_the_last_reading_before_the_issue(spark):
+    t = lambda h, m=0: dt.datetime(2026, 3, 1, h, m)
+    # Issued at 12:07: the 11:53 reading (50) is held. It stands for the 12:00 hour, which is therefore left out.
+    detail = spark.createDataFrame(
+        [("Z", "noaa", "0-6h", t(12, 7), t(12), 50.0, 1.0), ("Z", "noaa", "0-6h", t(12, 7), t(13), 54.0, 2.0)],
+        "zone string, source string, bucket string, snapshot_ts_utc timestamp, valid_ts_utc timestamp, tmpf_observed double, abs_error double",
+    )
+    readings = spark.createDataFrame([("Z", t(11, 53), 50.0), ("Z", t(12, 10), 99.0), ("Z", t(12, 1), None)], "zone string, ts timestamp, tmpf double")
+    row = skill_vs_persistence(detail, readings).first()
+    assert (row.n, row.mae, row.mae_persistence, row.skill) == (1, 2.0, 4.0, 0.5)

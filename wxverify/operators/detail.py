@@ -116,22 +116,31 @@ def clock_shift_check(actuals: DataFrame, truth: DataFrame, spark: SparkSession,
     )
 
 
-def skill_vs_persistence(detail: DataFrame, truth: DataFrame) -> DataFrame:
+def last_reading(issues: DataFrame, readings: DataFrame) -> DataFrame:
+    """For every (zone, snapshot_ts_utc) the last reading at or before it, from that hour or the one before.
+
+    ``readings`` has ``zone, ts, tmpf``.  Both hours become join keys, so the
+    search is an equi-join whose groups are bounded by one hour of readings.
+    """
+    hour = F.date_trunc("hour", "snapshot_ts_utc")
+    asked = issues.select("zone", "snapshot_ts_utc", F.explode(F.array(hour, hour - F.expr("INTERVAL 1 HOUR"))).alias("hour"))
+    known = readings.filter(F.col("tmpf").isNotNull()).withColumn("hour", F.date_trunc("hour", "ts"))
+    met = asked.join(known, ["zone", "hour"]).filter(F.col("ts") <= F.col("snapshot_ts_utc"))
+    last = met.groupBy("zone", "snapshot_ts_utc").agg(F.max(F.struct("ts", "tmpf")).alias("last"))
+    return last.select("zone", "snapshot_ts_utc", F.col("last.ts").alias("persisted_at"), F.col("last.tmpf").alias("persisted"))
+
+
+def skill_vs_persistence(detail: DataFrame, readings: DataFrame) -> DataFrame:
     """Skill of each source against persistence, per zone, source and bucket.
 
-    Persistence predicts that the temperature observed in the hour the
-    forecast was issued (the issue time truncated to the hour) stays
-    unchanged.  Pairs whose issue hour has no observation are left out of
-    both errors.  skill = 1 - mae / mae_persistence; NULL when persistence is
-    perfect.
+    Persistence predicts that the last temperature read when the forecast was
+    issued stays unchanged.  Pairs without such a reading are left out of both
+    errors, and so are target hours which that very reading may stand for.
+    skill = 1 - mae / mae_persistence; NULL when persistence is perfect.
     """
-    obs = truth.filter(F.col("tmpf_observed").isNotNull()).select(
-        "zone", F.col("valid_ts_utc").alias("issue_hour"), F.col("tmpf_observed").alias("persisted")
-    )
-    d = detail.withColumn("issue_hour", F.date_trunc("hour", "snapshot_ts_utc")).join(
-        obs, ["zone", "issue_hour"], "inner"
-    )
-    g = d.groupBy(*GROUP).agg(
+    last = last_reading(detail.select("zone", "snapshot_ts_utc").distinct(), readings)
+    apart = F.abs(F.unix_seconds("valid_ts_utc") - F.unix_seconds("persisted_at")) > 30 * 60
+    g = detail.join(last, ["zone", "snapshot_ts_utc"]).filter(apart).groupBy(*GROUP).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("abs_error").alias("mae"),
         F.avg(F.abs(F.col("persisted") - F.col("tmpf_observed"))).alias("mae_persistence"),

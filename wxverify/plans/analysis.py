@@ -11,6 +11,7 @@ from wxverify.operators import detail as ops
 from wxverify.plans import defaults, inputs
 from wxverify.sources import vendor
 from wxverify.sources.tables import read_table
+from wxverify.sources.zones import station_lookup
 
 
 def error_drilldown(
@@ -72,7 +73,8 @@ def vendor_timezone_check(spark: SparkSession, root: str) -> DataFrame:
 def skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
     """Forecast skill against the 'nothing changes' baseline, per zone, source and bucket."""
     zl = inputs.zone_list(spark, root)
-    return ops.skill_vs_persistence(inputs.bucketed_detail(spark, root, zl), inputs.hourly_truth(spark, root, zl=zl))
+    readings = inputs.readings(spark, root).join(station_lookup(zl).select("station", "zone"), "station")
+    return ops.skill_vs_persistence(inputs.bucketed_detail(spark, root, zl), readings)
 
 
 def worst_errors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

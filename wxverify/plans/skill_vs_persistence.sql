@@ -1,8 +1,16 @@
--- with: detail
+-- with: detail, readings, stations
+WITH last AS (
+  SELECT i.zone, i.snapshot_ts, max(struct_pack(ts := r.ts, tmpf := r.tmpf)) AS r
+  FROM (SELECT DISTINCT zone, snapshot_ts FROM detail WHERE bucket IS NOT NULL) i
+  JOIN stations s ON s.zone = i.zone
+  JOIN readings r ON r.station = s.station AND r.tmpf IS NOT NULL AND r.ts <= i.snapshot_ts
+       AND r.ts >= date_trunc('hour', i.snapshot_ts) - INTERVAL 1 HOUR
+  GROUP BY i.zone, i.snapshot_ts
+)
 SELECT d.zone, d.source, d.bucket, count(*)::BIGINT AS n, avg(d.abs_error) AS mae,
-       avg(abs(t.tmpf_observed - d.tmpf_observed)) AS mae_persistence,
-       CASE WHEN avg(abs(t.tmpf_observed - d.tmpf_observed)) <> 0
-            THEN 1 - avg(d.abs_error) / avg(abs(t.tmpf_observed - d.tmpf_observed)) END AS skill
-FROM detail d JOIN truth t ON t.zone = d.zone AND t.valid_ts = date_trunc('hour', d.snapshot_ts)
-WHERE d.bucket IS NOT NULL AND t.tmpf_observed IS NOT NULL
+       avg(abs(l.r.tmpf - d.tmpf_observed)) AS mae_persistence,
+       CASE WHEN avg(abs(l.r.tmpf - d.tmpf_observed)) <> 0
+            THEN 1 - avg(d.abs_error) / avg(abs(l.r.tmpf - d.tmpf_observed)) END AS skill
+FROM detail d JOIN last l ON l.zone = d.zone AND l.snapshot_ts = d.snapshot_ts
+WHERE d.bucket IS NOT NULL AND abs(epoch(d.valid_ts) - epoch(l.r.ts)) > 1800
 GROUP BY d.zone, d.source, d.bucket
