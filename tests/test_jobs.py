@@ -87,3 +87,11 @@ def test_flagship_from_compacted_history_is_the_same(spark, data_dir, scratch):
     a = [tuple(r) for r in scoring.score_by_bucket(spark, root).collect()]
     b = [tuple(r) for r in scoring.score_by_bucket(spark, root, compacted_history=f"{scratch}/compact").collect()]
     assert a and comparing.same_rows(a, b)
+
+
+def test_detail_store_replaces_only_scored_days(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    per_day = lambda df: {r.asos_date: r["count"] for r in df.groupBy("asos_date").count().collect()}
+    before = per_day(spark.read.parquet(f"{root}/hourly_detail.parquet"))
+    scored = per_day(scoring.score_detail(spark, root))
+    assert per_day(scoring.hourly_detail_store(spark, root)) == {**before, **scored}

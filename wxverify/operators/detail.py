@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wxverify.functions.timeparts import bucket_label, lead_hours
 from wxverify.operators.scoring import NOAA, VENDOR
 
 GROUP = ("zone", "source", "bucket")
@@ -150,6 +151,35 @@ def skill_vs_persistence(detail: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
 
+def revision_skill(detail: DataFrame) -> DataFrame:
+    """Whether newer forecasts of the same hour come closer, per zone, source and bucket.
+
+    Each issue is compared with the issue before it for the same target hour.
+    Repeated pairs count once, and an issue stored with several values is
+    taken at their mean.  The groups are the issues of one target hour.
+    """
+    key = ["zone", "source", "valid_ts_utc"]
+    issues = detail.select(*key, "snapshot_ts_utc", "forecast_tmpf", "abs_error", "tmpf_observed", "leadtime_h", "bucket", "error", "asos_date")
+    issues = issues.distinct().groupBy(*key, "snapshot_ts_utc").agg(
+        F.avg("forecast_tmpf").alias("forecast"), F.avg("abs_error").alias("miss")
+    )
+    before = Window.partitionBy(*key).orderBy("snapshot_ts_utc")
+    pairs = issues.select(
+        *key, "forecast", "miss",
+        bucket_label(lead_hours(F.col("valid_ts_utc"), F.col("snapshot_ts_utc"))).alias("bucket"),
+        F.lag("forecast").over(before).alias("old_forecast"),
+        F.lag("miss").over(before).alias("old_miss"),
+    ).filter(F.col("bucket").isNotNull() & F.col("old_miss").isNotNull())
+    revised = F.col("forecast") != F.col("old_forecast")
+    return pairs.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).alias("n_issues"),
+        F.count_if(revised).alias("n_revised"),
+        F.count_if(revised & (F.col("miss") < F.col("old_miss"))).alias("n_closer"),
+        F.count_if(revised & (F.col("miss") > F.col("old_miss"))).alias("n_farther"),
+        F.avg(F.col("old_miss") - F.col("miss")).alias("mean_gain"),
+    )
+
+
 def worst_errors(detail: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` scored pairs with the largest absolute error per zone and source.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wxverify.operators import detail as ops
 from wxverify.plans import defaults, inputs
+from wxverify.session import use_utc
 from wxverify.sources import vendor
 from wxverify.sources.tables import read_table
 from wxverify.sources.zones import station_lookup
@@ -77,6 +78,11 @@ def skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
     return ops.skill_vs_persistence(inputs.bucketed_detail(spark, root, zl), readings)
 
 
+def revision_skill(spark: SparkSession, root: str) -> DataFrame:
+    """How often an updated forecast came closer to the observed temperature, from the stored pairs."""
+    return ops.revision_skill(read_table(use_utc(spark), root, "hourly_detail"))
+
+
 def worst_errors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k largest forecast errors per zone and source over the period (all lead times)."""
     return ops.worst_errors(inputs.score_detail(spark, root), k)

@@ -70,7 +70,9 @@ REPORTS = {
     "zone_report_export": exports.zone_report_export,
     "zones_rejects": truth.zones_rejects,
     "observations_quarantine": truth.observations_quarantine,
+    "hourly_detail_store": scoring.hourly_detail_store,
     "skipped_days": scoring.skipped_days,
     "skill_vs_persistence": analysis.skill_vs_persistence,
     "worst_errors": analysis.worst_errors,
+    "revision_skill": analysis.revision_skill,
 }
