@@ -17,6 +17,7 @@ TABLES = (
     "score_history",
     "landed_files",
     "deliveries",
+    "hourly_detail",
 )
 
 
