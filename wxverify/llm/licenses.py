@@ -67,7 +67,8 @@ def licences(files: DataFrame, least: float = 0.6) -> DataFrame:
     known.  Of several notices the most similar one counts.  Rows without a path are left out.
     """
     files = files.select("path", "text").where(F.col("path").isNotNull())
-    templates = files.sparkSession.createDataFrame(TEMPLATES, "licence string, template string")
+    rows = [F.struct(F.lit(licence).alias("licence"), F.lit(text).alias("template")) for licence, text in TEMPLATES]
+    templates = files.sparkSession.range(1).select(F.inline(F.array(*rows)))
     found = notices(files)
     known = found.join(notice_licences(found, templates, least), "notice")
     own = known.groupBy("path").agg(F.max(F.struct("similarity", "licence")).alias("own"))
