@@ -2,9 +2,10 @@
 
 * Documents with equal shingle sets form a class at once, so thousands of copies cost no more than one text.
 * One document stands for each class.  Its sketch gives a key for each band; documents that share a key meet.
-* In each such meeting all members are first compared with one of them, not with each other.  Only members that
-  this leaves in different components are compared further.  A large group of near copies therefore costs
-  comparisons in proportion to its size, and no link between different texts is lost.
+* All documents that meet are first compared with one of them, the leader, not with each other.
+* Two documents that this leaves in different components can only be similar if they share shingles that their leader
+  lacks, or if both lie inside a longer leader.  Only such pairs are compared further.  A large group of edited copies
+  therefore costs comparisons in proportion to its size, and no link between different texts is lost.
 * Every comparison counts common shingles of the two whole texts.
 """
 
@@ -72,11 +73,36 @@ def _common(left: Column, right: Column) -> Column:
     return F.arrow_udf(run, "long")(left, right)
 
 
+def _beyond(leader: Column, other: Column, most: Column) -> Column:
+    """The ``most`` smallest shingles of ``other`` that ``leader`` lacks."""
+
+    def run(leaders: pa.Array, others: pa.Array, most: pa.Array) -> pa.Array:
+        sets = ([np.frombuffer(s.as_py(), np.uint64) for s in column] for column in (leaders, others))
+        rows = [np.setdiff1d(b, a, assume_unique=True)[: max(0, n)].view(np.int64) for a, b, n in zip(*sets, most.to_pylist())]
+        return pa.array(rows, pa.list_(pa.int64()))
+
+    run.__annotations__ = {"leaders": pa.Array, "others": pa.Array, "most": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<long>")(leader, other, most)
+
+
 def _alike(common: Column, n: Column, m: Column, percent: int) -> Column:
     """Whether sets of ``n`` and ``m`` shingles with ``common`` ones share ``percent`` of their union."""
     return 100 * common >= percent * (n + m - common)
 
 
+def _leaders(members: DataFrame) -> DataFrame:
+    """Pairs of a leader ``a`` and a document ``b`` that shares a key with it.
+
+    The leader of a key is the document that meets the most others under all its keys.  Among edited copies that is
+    the one with the fewest edits, usually the original.
+    """
+    crowds = members.groupBy("key").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    shared = written(members.join(crowds, "key"), "shared-keys")
+    central = shared.groupBy("doc_id").agg(F.sum(-F.col("crowd")).alias("rank"))
+    leaders = shared.join(central, "doc_id").groupBy("key").agg(F.min(F.struct("rank", "doc_id"))["doc_id"].alias("a"))
+    return written(shared.join(leaders, "key").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct(), "led-pairs")
+
+
 def _texts(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and whole shingle set of every document in ``pairs``.
 
@@ -87,13 +113,52 @@ def _texts(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     return written(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_set(F.col("text"), width).alias("shingles")), "shingle-sets")
 
 
-def _compared(pairs: DataFrame, docs: DataFrame, width: int) -> DataFrame:
-    """``pairs`` (``a`` and ``b``) with the sizes of their shingle sets, ``n`` and ``m``, and the ``common`` shingles."""
-    sets = _texts(docs, pairs, width)
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the shingle sets of ``a`` and ``b``."""
     one, other = (sets.select(F.col("doc_id").alias(c), F.col("shingles").alias(f"{c}_set")) for c in ("a", "b"))
+    return pairs.join(other, "b").join(one, "a")
+
+
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` with the sizes of their shingle sets, ``n`` and ``m``, and the ``common`` shingles."""
     size = lambda c: (F.octet_length(c) / 8).cast("long")
-    met = pairs.join(other, "b").join(one, "a")
-    return written(met.select("a", "b", size("a_set").alias("n"), size("b_set").alias("m"), _common(F.col("a_set"), F.col("b_set")).alias("common")), "compared")
+    common = _common(F.col("a_set"), F.col("b_set")).alias("common")
+    return written(_with_sets(pairs, sets).select("a", "b", size("a_set").alias("n"), size("b_set").alias("m"), common), "compared")
+
+
+def _further_pairs(led: DataFrame, groups: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs with the same leader that may be similar although ``groups`` holds them apart.
+
+    Let x be outside its leader's component.  Then x and the leader share too little for their sizes.  So if x and y
+    are similar, either they share a shingle beyond the leader, or y is smaller than the leader and what both share
+    with it would be enough.  For the first case it suffices to look at as many shingles beyond the leader as x has
+    more than it needs for its smallest possible partner.
+    """
+    group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"{of}_group"))
+    placed = (
+        led.join(group("b"), "b", "left").join(group("a"), "a", "left")
+        .select("a", "b", "n", "m", "common", F.coalesce("b_group", "b").alias("group"), F.coalesce("a_group", "a").alias("main"))
+        .withColumn("apart", F.col("group") != F.col("main")).drop("main")
+    )
+    unsettled = placed.groupBy("a").agg(F.min("m").alias("least"), F.count("*").alias("led"), F.max("apart").alias("open"))
+    placed = written(placed.join(unsettled.where("open AND led > 1").select("a", "least"), "a"), "unsettled")
+
+    fewest = F.greatest("least", F.ceil(F.col("m") * percent / 100))
+    needed = F.ceil(percent * (F.col("m") + fewest) / (100 + percent))
+    most = F.least(F.col("m") - F.col("common"), F.col("m") - needed + 1)
+    facts = ["b", "m", "common", "group", "apart"]
+    beyond = _with_sets(placed, sets).select("a", *facts, F.explode(_beyond(F.col("a_set"), F.col("b_set"), most)).alias("shingle"))
+    beyond = written(beyond.select(F.xxhash64("a", "shingle").alias("place"), *facts), "beyond-leaders")
+
+    def met(rows: DataFrame, others: DataFrame, on: str, shared: Column) -> DataFrame:
+        x = rows.where("apart").select(F.col(on).alias("x_on"), *[F.col(c).alias(f"x_{c}") for c in facts])
+        possible = (F.col("x_group") != F.col("group")) & _alike(shared, F.col("x_m"), F.col("m"), percent)
+        return x.join(others, (F.col("x_on") == F.col(on)) & possible).select(F.least("x_b", "b").alias("a"), F.greatest("x_b", "b").alias("b"))
+
+    inside = F.least("x_common", "common")
+    beside = met(beyond, beyond, "place", inside + F.least(F.col("x_m") - F.col("x_common"), F.col("m") - F.col("common")))
+    within = met(placed.where(_alike(F.col("common"), F.col("m"), F.col("least"), percent)), placed.where("m < n"), "a", inside)
+    return written(beside.union(within).distinct(), "further-pairs")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -111,27 +176,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = written(usable.groupBy("same").agg(F.min("doc_id").alias("doc_id")), "classes")
 
     members = usable.join(classes, ["same", "doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
-    leaders = members.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")).where("leader != last")
-    met = written(members.join(leaders.drop("last"), "key").where("leader != doc_id"), "shared-keys")
-    led = _compared(met.select(F.col("leader").alias("a"), F.col("doc_id").alias("b")).distinct(), docs, width)
+    pairs = _leaders(members)
+    sets = _texts(docs, pairs, width)
+    led = _compared(pairs, sets)
     linked = lambda df: df.where(_alike(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b")
-
-    groups = connected_components(linked(led))
-    group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"{of}_group"))
-    placed = (
-        led.join(group("b"), "b", "left").join(group("a"), "a", "left")
-        .select(F.col("a").alias("leader"), F.col("b").alias("doc_id"), "m", "common",
-                F.coalesce("b_group", "b").alias("group"), F.coalesce("a_group", "a").alias("main"))
-    )
-    placed = written(met.join(placed, ["leader", "doc_id"]).drop("leader"), "placed")
-    apart = placed.where("group != main").select("key", *[F.col(c).alias(f"x_{c}") for c in ("doc_id", "m", "common", "group")])
-    # Two members share no more than both share with the leader, and of the rest no more than the smaller has.
-    most = F.least("x_common", "common") + F.least(F.col("x_m") - F.col("x_common"), F.col("m") - F.col("common"))
-    possible = (F.col("x_group") != F.col("group")) & _alike(most, F.col("x_m"), F.col("m"), percent)
-    rest = apart.join(placed.withColumnRenamed("key", "k"), (F.col("key") == F.col("k")) & possible)
-    pairs = rest.select(F.least("x_doc_id", "doc_id").alias("a"), F.greatest("x_doc_id", "doc_id").alias("b")).distinct()
-    further = _compared(written(pairs, "further-pairs"), docs, width)
-
+    further = _compared(_further_pairs(led, connected_components(linked(led)), sets, percent), sets)
     components = connected_components(linked(led).union(linked(further)))
     named = classes.join(components, classes["doc_id"] == components["node"], "left")
     named = named.select("same", F.coalesce("component", "doc_id").alias("component_id"))
