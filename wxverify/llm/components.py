@@ -34,3 +34,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     labels = written(labels, "component-roots")
     smallest = labels.groupBy("root").agg(F.min("node").alias("component"))
     return labels.join(smallest, "root").select("node", "component")
+
+
+def joined_components(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups``, a result of ``connected_components``, after ``links`` between their nodes or new ones are added."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    between = between.select(F.coalesce("a_group", "a").alias("a"), F.coalesce("b_group", "b").alias("b")).distinct()
+    merged = connected_components(written(between, "group-links")).withColumnsRenamed({"node": "group", "component": "merged"})
+    known = groups.withColumnRenamed("component", "group").join(merged, "group", "left").select("node", F.coalesce("merged", "group").alias("component"))
+    new = merged.join(groups, merged["group"] == groups["node"], "left_anti").select(F.col("group").alias("node"), F.col("merged").alias("component"))
+    return known.union(new)

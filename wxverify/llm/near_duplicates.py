@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxverify.llm.components import connected_components
+from wxverify.llm.components import connected_components, joined_components
 from wxverify.llm.shingles import CirculantMinHash, Shingler
 from wxverify.llm.tables import written
 
@@ -180,8 +180,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     sets = _texts(docs, pairs, width)
     led = _compared(pairs, sets)
     linked = lambda df: df.where(_alike(F.col("common"), F.col("n"), F.col("m"), percent)).select("a", "b")
-    further = _compared(_further_pairs(led, connected_components(linked(led)), sets, percent), sets)
-    components = connected_components(linked(led).union(linked(further)))
+    groups = connected_components(linked(led))
+    further = _compared(_further_pairs(led, groups, sets, percent), sets)
+    components = joined_components(groups, linked(further))
     named = classes.join(components, classes["doc_id"] == components["node"], "left")
     named = named.select("same", F.coalesce("component", "doc_id").alias("component_id"))
     found = sketches.join(named, "same", "left").select(
