@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxverify.llm.components import connected_components, joined_components
@@ -73,16 +73,15 @@ def _common(left: Column, right: Column) -> Column:
     return F.arrow_udf(run, "long")(left, right)
 
 
-def _beyond(leader: Column, other: Column, most: Column) -> Column:
-    """The ``most`` smallest shingles of ``other`` that ``leader`` lacks."""
+def _beyond(leader: Column, other: Column) -> Column:
+    """The shingles of ``other`` that ``leader`` lacks."""
 
-    def run(leaders: pa.Array, others: pa.Array, most: pa.Array) -> pa.Array:
+    def run(leaders: pa.Array, others: pa.Array) -> pa.Array:
         sets = ([np.frombuffer(s.as_py(), np.uint64) for s in column] for column in (leaders, others))
-        rows = [np.setdiff1d(b, a, assume_unique=True)[: max(0, n)].view(np.int64) for a, b, n in zip(*sets, most.to_pylist())]
-        return pa.array(rows, pa.list_(pa.int64()))
+        return pa.array([np.setdiff1d(b, a, assume_unique=True).view(np.int64) for a, b in zip(*sets)], pa.list_(pa.int64()))
 
-    run.__annotations__ = {"leaders": pa.Array, "others": pa.Array, "most": pa.Array, "return": pa.Array}
-    return F.arrow_udf(run, "array<long>")(leader, other, most)
+    run.__annotations__ = {"leaders": pa.Array, "others": pa.Array, "return": pa.Array}
+    return F.arrow_udf(run, "array<long>")(leader, other)
 
 
 def _alike(common: Column, n: Column, m: Column, percent: int) -> Column:
@@ -131,8 +130,11 @@ def _further_pairs(led: DataFrame, groups: DataFrame, sets: DataFrame, percent:
 
     Let x be outside its leader's component.  Then x and the leader share too little for their sizes.  So if x and y
     are similar, either they share a shingle beyond the leader, or y is smaller than the leader and what both share
-    with it would be enough.  For the first case it suffices to look at as many shingles beyond the leader as x has
-    more than it needs for its smallest possible partner.
+    with it would be enough.
+
+    For the first case, the shingles beyond a leader are put in order, the rarest first.  Behind the first one that x
+    and y share, each must have enough others left.  Shingles that most documents of the leader have, such as those
+    where the leader itself was edited, come last and therefore hardly ever bring two documents together.
     """
     group = lambda of: groups.select(F.col("node").alias(of), F.col("component").alias(f"{of}_group"))
     placed = (
@@ -143,20 +145,28 @@ def _further_pairs(led: DataFrame, groups: DataFrame, sets: DataFrame, percent:
     unsettled = placed.groupBy("a").agg(F.min("m").alias("least"), F.count("*").alias("led"), F.max("apart").alias("open"))
     placed = written(placed.join(unsettled.where("open AND led > 1").select("a", "least"), "a"), "unsettled")
 
-    fewest = F.greatest("least", F.ceil(F.col("m") * percent / 100))
-    needed = F.ceil(percent * (F.col("m") + fewest) / (100 + percent))
-    most = F.least(F.col("m") - F.col("common"), F.col("m") - needed + 1)
     facts = ["b", "m", "common", "group", "apart"]
-    beyond = _with_sets(placed, sets).select("a", *facts, F.explode(_beyond(F.col("a_set"), F.col("b_set"), most)).alias("shingle"))
-    beyond = written(beyond.select(F.xxhash64("a", "shingle").alias("place"), *facts), "beyond-leaders")
+    beyond = _with_sets(placed, sets).select("a", "least", *facts, F.explode(_beyond(F.col("a_set"), F.col("b_set"))).alias("shingle"))
+    beyond = written(beyond.withColumn("place", F.xxhash64("a", "shingle")).drop("shingle"), "beyond-leaders")
+    crowds = beyond.groupBy("place").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    # How many shingles that others have too are left in the document, from this one on.
+    left = F.row_number().over(Window.partitionBy("a", "b").orderBy(F.desc("crowd"), "place"))
+    fewest = F.greatest("least", F.ceil(F.col("m") * percent / 100))
+    enough_for = lambda partner: _alike(F.col("common") + F.col("left"), F.col("m"), partner, percent)
+    ordered = beyond.join(crowds, "place").withColumn("left", left).where(enough_for(fewest))
+    ordered = written(ordered.select("place", "left", *facts, enough_for(F.col("m")).alias("for_larger")), "rare-beyond-leaders")
 
-    def met(rows: DataFrame, others: DataFrame, on: str, shared: Column) -> DataFrame:
-        x = rows.where("apart").select(F.col(on).alias("x_on"), *[F.col(c).alias(f"x_{c}") for c in facts])
+    def met(rows: DataFrame, others: DataFrame, on: str, shared: Column, also: Column = F.lit(True)) -> DataFrame:
+        x = rows.where("apart").select([F.col(c).alias(f"x_{c}") for c in rows.columns])
         possible = (F.col("x_group") != F.col("group")) & _alike(shared, F.col("x_m"), F.col("m"), percent)
-        return x.join(others, (F.col("x_on") == F.col(on)) & possible).select(F.least("x_b", "b").alias("a"), F.greatest("x_b", "b").alias("b"))
+        return x.join(others, (F.col(f"x_{on}") == F.col(on)) & also & possible).select(F.least("x_b", "b").alias("a"), F.greatest("x_b", "b").alias("b"))
 
     inside = F.least("x_common", "common")
-    beside = met(beyond, beyond, "place", inside + F.least(F.col("x_m") - F.col("x_common"), F.col("m") - F.col("common")))
+    both = inside + F.least("x_left", "left")
+    larger = F.struct("x_m", "x_b") > F.struct("m", "b")
+    beside = met(ordered, ordered.where("for_larger"), "place", both, larger).union(
+        met(ordered.where("for_larger"), ordered.where("NOT apart"), "place", both, ~larger)
+    )
     within = met(placed.where(_alike(F.col("common"), F.col("m"), F.col("least"), percent)), placed.where("m < n"), "a", inside)
     return written(beside.union(within).distinct(), "further-pairs")
 
