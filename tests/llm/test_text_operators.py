@@ -99,6 +99,15 @@ def test_account_numbers_and_context(spark):
     assert spans == {0: [("iban", 1.0)], 1: [], 2: [("phone", 0.7)], 3: [("phone", 0.9)]}
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published sample numbers, in sentences made up for this test.
+    gb, de, no = "GB82 WEST 1234 5698 7654 32", "DE89 3704 0044 0532 0130 00", "NO93 8601 1117 947"
+    texts = [f"{gb} Thanks", f"{gb} BIC WESTGB22", f"é {gb} EUR 50", f"{gb} 2024", f"{gb} {de} {no} A", f"BE12 {gb}", f"{gb}1", f"{gb.replace(' ', '')} {de}X"]
+    wanted = [[gb], [gb], [gb], [gb], [gb, de, no], [gb], [], [gb.replace(" ", "")]]
+    rows = personal_data(_docs(spark, texts)).collect()
+    assert {r.doc_id: [texts[r.doc_id][s.start:s.end] for s in r.spans if s.kind == "iban"] for r in rows} == dict(enumerate(wanted))
+
+
 def test_languages_of_unseen_documents(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     held = held_out_languages(docs).where("held_out").join(docs.select("doc_id", "lang"), "doc_id")

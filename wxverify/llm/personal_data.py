@@ -20,15 +20,33 @@ BLOCK = 256
 SPANS = "array<struct<kind:string,start:int,end:int,score:double>>"
 
 
+#: How many characters an account number has without spaces, by country.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNTS = "|".join(
+    rf"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}(?![A-Za-z0-9])" for length, countries in ACCOUNT_LENGTHS.items()
+)
+
+
 @dataclass(frozen=True)
 class Kind:
-    """A kind of personal data: its pattern, score before context, words that make it likelier, and a sign it can't do without."""
+    """A kind of personal data: its pattern, score before context, words that make it likelier, and a sign it can't do without.
+
+    With ``step``, the pattern takes only so many characters and holds the whole span in its first group, so that a
+    span that isn't confirmed doesn't hide one that begins inside it.
+    """
 
     name: str
     pattern: str
     score: float
     words: tuple[str, ...]
     sign: str = ""
+    step: int = 0
 
 
 #: The order of the kinds is the order of their spans in a document.
@@ -48,7 +66,7 @@ KINDS = (
         ("card", "visa", "credit", "payment"),
     ),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", 0.7, ("phone", "tel", "call", "mobile"), "+"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", 0.8, ("iban", "account", "bank")),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?=({_ACCOUNTS})).{{4}}", 0.8, ("iban", "account", "bank"), step=4),
 )
 #: Kinds that the base counts and the base digest cover.
 BASE = ("email", "ip", "card", "phone")
@@ -107,11 +125,12 @@ def _spans(text: Column, kind: Kind) -> Column:
     Splitting the text by the same pattern gives what lies between the matches, and the lengths of both add up to
     positions.  They are summed in blocks, so that the work doesn't grow with the square of the matches.
     """
-    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
+    found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(1 if kind.step else 0))
+    taken = lambda match: F.lit(kind.step) if kind.step else F.char_length(match)
     near = F.lit(rf"(?<![a-z])(?:{'|'.join(kind.words)})")
 
     def spans(parts: Column) -> Column:
-        lengths = F.transform(parts["found"], lambda m, i: F.char_length(F.get(parts["gaps"], i)) + F.char_length(m))
+        lengths = F.transform(parts["found"], lambda m, i: F.char_length(F.get(parts["gaps"], i)) + taken(m))
         return _let(lengths, lambda each: _let(
             F.transform(F.sequence(F.lit(0), F.floor(F.size(each) / BLOCK).cast("int")), lambda k: _sum(F.slice(each, k * BLOCK + 1, BLOCK))),
             lambda blocks: F.transform(parts["found"], lambda m, i: span(parts["gaps"], each, blocks, m, i)),
@@ -119,8 +138,10 @@ def _spans(text: Column, kind: Kind) -> Column:
 
     def span(gaps: Column, each: Column, blocks: Column, match: Column, i: Column) -> Column:
         block = F.floor(i / BLOCK).cast("int")
-        end = _sum(F.slice(blocks, F.lit(1), block)) + _sum(F.slice(each, block * BLOCK + 1, i % BLOCK + 1))
-        around = F.lower(F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.lit(" "), F.left(F.get(gaps, i + 1), F.lit(CONTEXT_CHARS))))
+        more = F.char_length(match) - taken(match)
+        end = _sum(F.slice(blocks, F.lit(1), block)) + _sum(F.slice(each, block * BLOCK + 1, i % BLOCK + 1)) + more
+        after = F.substr(F.get(gaps, i + 1), more + 1, F.lit(CONTEXT_CHARS))
+        around = F.lower(F.concat(F.right(F.get(gaps, i), F.lit(CONTEXT_CHARS)), F.lit(" "), after))
         score = F.least(F.lit(1.0), F.lit(kind.score) + F.when(F.regexp_like(around, near), 0.2).otherwise(0.0))
         return F.when(_confirmed(kind, match), F.struct(
             F.lit(kind.name).alias("kind"), (end - F.char_length(match)).alias("start"), end.alias("end"), score.alias("score")
