@@ -18,7 +18,10 @@ from wxverify.llm.tables import written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters and long ones that are far from every language of the corpus."""
+    """Drop documents without letters and those that are far from every language of the corpus.
+
+    If no document has a language label, only those that are null or have no letter are dropped.
+    """
     model = fit_languages(docs)
     found = docs.withColumn("_found", identified(F.col("text"), model))
     return found.where("NOT _found.rejected").drop("_found")

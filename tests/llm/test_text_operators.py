@@ -12,6 +12,7 @@ import sentencepiece as spm
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as pb
 
+from corpus_pipeline import known_language
 from wxverify.llm.language import fit_languages, held_out_languages, identified
 from wxverify.llm.licenses import licences
 from wxverify.llm.personal_data import personal_data, personal_data_digests
@@ -124,6 +125,11 @@ def test_languages_of_odd_texts(spark):
     assert docs.select(identified(F.col("text"), empty).alias("f")).where("f.language = 'und'").count() == 4
 
 
+def test_documents_without_labels_stay(spark):
+    docs = _docs(spark, [None, "", "12 34", "the cat and the dog", "Мама мыла раму"]).withColumn("lang", F.lit(None).cast("string"))
+    assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [3, 4]
+
+
 def test_quality_of_unseen_documents(spark, data_dir):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     rows = held_out_quality(docs, labels).where("held_out").join(labels.where("quality is not null"), "doc_id").collect()

@@ -51,8 +51,10 @@ class LanguageModel:
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine, and whether the text is rejected: a long one if its cosine is below the floor."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not LETTER.search(text):
             return UNKNOWN, 0.0, True
+        if not self.languages:
+            return UNKNOWN, 0.0, False
         counts = trigram_counts(text)
         cosines = self.centroids @ self.vectors(counts[None])[0]
         best = int(cosines.argmax())
@@ -94,7 +96,8 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 400) -> Lang
     """Learn from ``text`` and ``lang``.
 
     Document frequencies cover all rows with both.  The centroids of each language come from about ``sample`` of
-    its texts, the only rows that reach the driver.  Without usable rows, the model knows no language.
+    its texts, the only rows that reach the driver.  Without usable rows, the model knows no language and rejects only
+    texts that are null or have no letter.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
