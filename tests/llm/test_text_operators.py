@@ -125,6 +125,24 @@ def test_languages_of_odd_texts(spark):
     assert docs.select(identified(F.col("text"), empty).alias("f")).where("f.language = 'und'").count() == 4
 
 
+def test_texts_in_other_languages_are_rejected(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang != 'es'")
+    # Sentences made up for this test, next to a few words over and over as junk in the sample.
+    junk = spark.range(3).select((-1 - F.col("id")).alias("doc_id"), F.lit("zq xj " * 300).alias("text"), F.lit("en").alias("lang"))
+    model = fit_languages(docs.select("doc_id", "text", "lang").unionAll(junk))
+    short = ["Мама мыла раму, а потом пошла гулять в парк с собакой и детьми.", "これは日本語の文章です。今日は天気がいいので、公園まで散歩に行きます。友達も来ます。",
+             "Dzisiaj jest piękna pogoda, więc idziemy z dziećmi nad rzekę, żeby popływać i pobawić się na plaży."]
+    assert all(model.nearest(t * k)[2] for t in short for k in (1, 30))
+    spanish = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").where("lang = 'es' AND length(text) > 1000").collect()
+    assert np.mean([model.nearest(r.text)[2] for r in spanish]) > 0.95
+
+
+def test_unseen_documents_of_known_languages_stay(spark, data_dir):
+    docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
+    clean = labels.where("quality = 1").select("doc_id")
+    assert held_out_languages(docs).where("held_out").join(clean, "doc_id").where("rejected").count() == 0
+
+
 def test_documents_without_labels_stay(spark):
     docs = _docs(spark, [None, "", "12 34", "the cat and the dog", "Мама мыла раму"]).withColumn("lang", F.lit(None).cast("string"))
     assert sorted(r.doc_id for r in known_language(spark, docs, "").collect()) == [3, 4]

@@ -2,7 +2,8 @@
 
 A text is a vector of its byte trigrams, weighted by TF-IDF and scaled to length one.  Each language has several
 centroids, clustered from a sample of its texts, because one language may be written in quite different ways.  A text
-gets the language of the centroid with the highest cosine.  It's rejected if even that one is too far away.
+gets the language of the centroid with the highest cosine.  It's rejected if even that one is farther away than texts
+of that language are that have about as many different trigrams.
 """
 
 from __future__ import annotations
@@ -21,8 +22,12 @@ from wxverify.llm.sampling import chosen, fold
 #: Trigrams are hashed to so many features.
 FEATURES_BITS = 12
 FEATURES = 1 << FEATURES_BITS
-#: Texts with fewer trigrams are too short for their distance to say anything, and are never rejected for it.
-TELLING = 200
+#: Bands of texts by their number of different trigrams: each reaches to twice that of the one before.
+BANDS = FEATURES_BITS + 2
+#: Held-out cosines that a band needs for a floor of its own.
+TELLING = 20
+#: So many trigrams are drawn from sampled texts to see how far away shorter ones are.
+SHORTER = (12, 40, 120, 400)
 LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that aren't letters all count as a space.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
@@ -38,19 +43,19 @@ def trigram_counts(text: str | None) -> np.ndarray:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Inverse document frequencies, centroids of length one with their languages, and the lowest cosine accepted."""
+    """Inverse document frequencies, centroids of length one with their languages, and the lowest cosines accepted by band."""
 
     idf: np.ndarray
     centroids: np.ndarray
     languages: list[str]
-    floor: float
+    floors: np.ndarray
 
     def vectors(self, counts: np.ndarray) -> np.ndarray:
         weighted = np.log1p(counts) * self.idf
         return weighted / np.maximum(np.linalg.norm(weighted, axis=1, keepdims=True), 1e-12)
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
-        """Language, cosine, and whether the text is rejected: a long one if its cosine is below the floor."""
+        """Language, cosine, and whether the text is rejected: its cosine is below the floor of that language and band."""
         if not text or not LETTER.search(text):
             return UNKNOWN, 0.0, True
         if not self.languages:
@@ -59,7 +64,7 @@ class LanguageModel:
         cosines = self.centroids @ self.vectors(counts[None])[0]
         best = int(cosines.argmax())
         score = min(1.0, max(0.0, float(cosines[best])))
-        return self.languages[best], score, score < self.floor and counts.sum() >= TELLING
+        return self.languages[best], score, bool(score < self.floors[best, int(np.count_nonzero(counts)).bit_length()])
 
 
 def _document_frequencies(docs: DataFrame) -> tuple[np.ndarray, int]:
@@ -92,6 +97,35 @@ def _clusters(vectors: np.ndarray, wanted: int, rounds: int = 12) -> np.ndarray:
     return centres
 
 
+def _floors(model: LanguageModel, counted: np.ndarray, clusters: int, folds: int = 4) -> np.ndarray:
+    """The lowest cosine accepted in each band, from texts that the centroids they are compared with haven't seen.
+
+    The limit of a band lies as many times below the lowest hundredth of its cosines as that lies below their median,
+    so junk among the texts hardly lowers it.  A band with few texts has the limit of the band before it, as shorter
+    texts are farther away.  Most of a text may be quotes or notices unlike the rest of its language, so its floor is
+    the limit of texts a quarter as long.
+    """
+    random = np.random.default_rng(0)
+    part = random.permutation(len(counted)) % folds
+    cosines = [[] for _ in range(BANDS)]
+    for k in range(folds if len(counted) >= TELLING else 0):
+        centres = _clusters(model.vectors(counted[part != k]), clusters)
+        held = counted[part == k].astype(np.int64)
+        total = held.sum(axis=1)
+        for size in (None, *SHORTER):
+            some = held if size is None else random.binomial(held[total > 2 * size], size / total[total > 2 * size, None])
+            for band, cosine in zip(np.count_nonzero(some, axis=1), (model.vectors(some) @ centres.T).max(axis=1)):
+                cosines[int(band).bit_length()].append(cosine)
+    limits = np.zeros(BANDS)
+    for band, found in enumerate(cosines):
+        if len(found) >= TELLING:
+            low, middle = np.quantile(found, [0.01, 0.5])
+            limits[band] = low * low / max(middle, 1e-12)
+        elif band:
+            limits[band] = limits[band - 1]
+    return np.append([0.0, 0.0], limits[:-2])
+
+
 def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 400) -> LanguageModel:
     """Learn from ``text`` and ``lang``.
 
@@ -102,7 +136,7 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 400) -> Lang
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     totals = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
     if not totals:
-        return LanguageModel(np.zeros(FEATURES), np.zeros((0, FEATURES)), [], 0.0)
+        return LanguageModel(np.zeros(FEATURES), np.zeros((0, FEATURES)), [], np.zeros((0, BANDS)))
     seen, n = _document_frequencies(known)
     idf = np.log((1 + n) / (1 + seen)) + 0.05
 
@@ -113,16 +147,15 @@ def fit_languages(docs: DataFrame, clusters: int = 4, sample: int = 400) -> Lang
     counts.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     total = F.element_at(F.create_map(*[F.lit(x) for pair in totals.items() for x in pair]), F.col("lang"))
     rows = known.where(chosen(F.col("doc_id"), sample, total)).select("lang", F.arrow_udf(counts, "binary")("text").alias("c")).collect()
-    model = LanguageModel(idf, np.zeros((0, FEATURES)), [], 0.0)
+    model = LanguageModel(idf, np.zeros((0, FEATURES)), [], np.zeros((0, BANDS)))
     centroids, languages, floors = [], [], []
     for lang in sorted({r["lang"] for r in rows}):
-        counted = np.array([np.frombuffer(r["c"], np.uint16) for r in rows if r["lang"] == lang], np.float64)
-        vectors = model.vectors(counted)
-        centres = _clusters(vectors, clusters)
+        counted = np.array([np.frombuffer(c, np.uint16) for c in sorted(r["c"] for r in rows if r["lang"] == lang)], np.float64)
+        centres = _clusters(model.vectors(counted), clusters)
         centroids.append(centres)
         languages += [lang] * len(centres)
-        floors += (vectors @ centres.T).max(axis=1)[counted.sum(axis=1) >= TELLING].tolist()
-    return LanguageModel(idf, np.vstack(centroids), languages, min(floors, default=0.0) / 2)
+        floors += [_floors(model, counted, clusters)] * len(centres)
+    return LanguageModel(idf, np.vstack(centroids), languages, np.array(floors))
 
 
 def identified(text: Column, model: LanguageModel) -> Column:
