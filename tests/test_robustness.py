@@ -111,3 +111,8 @@ def test_persistence_holds_the_last_reading_before_the_issue(spark):
     readings = spark.createDataFrame([("Z", t(11, 53), 50.0), ("Z", t(12, 10), 99.0), ("Z", t(12, 1), None)], "zone string, ts timestamp, tmpf double")
     row = skill_vs_persistence(detail, readings).first()
     assert (row.n, row.mae, row.mae_persistence, row.skill) == (1, 2.0, 4.0, 0.5)
+    # With nothing read since 7:53 or the day before, that reading is held.
+    for old in (t(7, 53), t(7, 53) - dt.timedelta(days=1)):
+        sparse = spark.createDataFrame([("Z", old - dt.timedelta(hours=3), 10.0), ("Z", old, 50.0), ("Z", t(12, 10), 99.0)], readings.schema)
+        row = skill_vs_persistence(detail, sparse).first()
+        assert (row.n, row.mae, row.mae_persistence) == (2, 1.5, 2.0)

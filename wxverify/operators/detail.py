@@ -118,16 +118,23 @@ def clock_shift_check(actuals: DataFrame, truth: DataFrame, spark: SparkSession,
 
 
 def last_reading(issues: DataFrame, readings: DataFrame) -> DataFrame:
-    """For every (zone, snapshot_ts_utc) the last reading at or before it, from that hour or the one before.
+    """For every (zone, snapshot_ts_utc) the last reading at or before it, however old.
 
-    ``readings`` has ``zone, ts, tmpf``.  Both hours become join keys, so the
-    search is an equi-join whose groups are bounded by one hour of readings.
+    ``readings`` has ``zone, ts, tmpf``.  An issue meets the readings of its own
+    hour and the last one from before that hour, which is carried forward over
+    one row per zone and hour.
     """
-    hour = F.date_trunc("hour", "snapshot_ts_utc")
-    asked = issues.select("zone", "snapshot_ts_utc", F.explode(F.array(hour, hour - F.expr("INTERVAL 1 HOUR"))).alias("hour"))
-    known = readings.filter(F.col("tmpf").isNotNull()).withColumn("hour", F.date_trunc("hour", "ts"))
-    met = asked.join(known, ["zone", "hour"]).filter(F.col("ts") <= F.col("snapshot_ts_utc"))
-    last = met.groupBy("zone", "snapshot_ts_utc").agg(F.max(F.struct("ts", "tmpf")).alias("last"))
+    asked = issues.select("zone", "snapshot_ts_utc", F.date_trunc("hour", "snapshot_ts_utc").alias("hour"))
+    known = readings.filter(F.col("tmpf").isNotNull()).select(
+        "zone", F.date_trunc("hour", "ts").alias("hour"), F.struct("ts", "tmpf").alias("reading")
+    )
+    hours = known.unionByName(asked.select("zone", "hour"), allowMissingColumns=True)
+    hours = hours.groupBy("zone", "hour").agg(F.max("reading").alias("reading"))
+    before = Window.partitionBy("zone").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select("zone", "hour", F.last("reading", ignorenulls=True).over(before).alias("reading"))
+    met = asked.join(known.unionByName(carried.filter(F.col("reading").isNotNull())), ["zone", "hour"])
+    met = met.filter(F.col("reading.ts") <= F.col("snapshot_ts_utc"))
+    last = met.groupBy("zone", "snapshot_ts_utc").agg(F.max("reading").alias("last"))
     return last.select("zone", "snapshot_ts_utc", F.col("last.ts").alias("persisted_at"), F.col("last.tmpf").alias("persisted"))
 
 

@@ -1,10 +1,10 @@
 -- with: detail, readings, stations
 WITH last AS (
   SELECT i.zone, i.snapshot_ts, max(struct_pack(ts := r.ts, tmpf := r.tmpf)) AS r
-  FROM (SELECT DISTINCT zone, snapshot_ts FROM detail WHERE bucket IS NOT NULL) i
-  JOIN stations s ON s.zone = i.zone
-  JOIN readings r ON r.station = s.station AND r.tmpf IS NOT NULL AND r.ts <= i.snapshot_ts
-       AND r.ts >= date_trunc('hour', i.snapshot_ts) - INTERVAL 1 HOUR
+  FROM (SELECT DISTINCT d.zone, d.snapshot_ts, s.station FROM detail d JOIN stations s ON s.zone = d.zone
+        WHERE d.bucket IS NOT NULL) i
+  ASOF JOIN (SELECT station, ts, max(tmpf) AS tmpf FROM readings WHERE tmpf IS NOT NULL GROUP BY station, ts) r
+       ON r.station = i.station AND i.snapshot_ts >= r.ts
   GROUP BY i.zone, i.snapshot_ts
 )
 SELECT d.zone, d.source, d.bucket, count(*)::BIGINT AS n, avg(d.abs_error) AS mae,
