@@ -14,7 +14,7 @@ from sentencepiece import sentencepiece_model_pb2 as pb
 
 from corpus_pipeline import known_language
 from wxverify.llm.language import fit_languages, held_out_languages, identified
-from wxverify.llm.licenses import licences
+from wxverify.llm.licenses import TEXTS, licences
 from wxverify.llm.personal_data import personal_data, personal_data_digests
 from wxverify.llm.pieces import PieceEncoder, default_model_path, encode_documents, token_digests
 from wxverify.llm.quality import fit_quality, held_out_quality, quality_score
@@ -178,3 +178,19 @@ def test_licences_come_from_the_nearest_folder(spark):
         "LICENSE": ("Apache-2.0", "LICENSE"), "a/x.py": ("Apache-2.0", "LICENSE"), "a/b/COPYING": ("MIT", "a/b/COPYING"),
         "a/b/c/y.py": ("MIT", "a/b/COPYING"), "a/b/z.py": ("CC-BY-NC-4.0", "a/b/z.py"), "a/b/n.py": ("MIT", "a/b/COPYING"),
     }
+
+
+def test_whole_licence_texts_and_wrapped_headers(spark):
+    text = {name: (TEXTS / f"{name}.txt").read_text() for name in ("BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "ISC", "MIT")}
+    files = [(f"{name}/LICENSE", f"Copyright (c) 2020 A. Writer\n\n{t}") for name, t in text.items()]
+    # Headers as they stand in source files, with made-up names and code.
+    gnu = ("is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public License\nas published by the Free "
+           "Software Foundation; either\nversion {} of the License, or (at your option) any later version.\n\nThing is distributed in the hope that it "
+           "will be useful,\nbut WITHOUT ANY WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.")
+    for version in "23":
+        header = ("Thing " + gnu.format(version)).split("\n")
+        files += [(f"GPL-{version}.0/a.py", "\n".join(f"# {line}" for line in header) + "\n\nx = 1\n"),
+                  (f"GPL-{version}.0/b.c", "/*\n" + "\n".join(header) + "\n*/\nint x;\n")]
+    files.append(("BSD-2-Clause/c.js", "".join(f"// {line}\n" for line in text["BSD-2-Clause"].split("\n")) + "let x\n"))
+    found = {r.path: (r.licence, r.stated_in) for r in licences(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {path: (path.split("/")[0], path) for path, _ in files}
