@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxverify.llm import contamination, language, line_dedup, near_duplicates, neighbours, personal_data, pieces, quality
+from wxverify.llm import contamination, language, line_dedup, near_duplicates, neighbours, personal_data, pieces, quality, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -50,3 +50,8 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest neighbours of every twentieth vector among all vectors."""
     vectors = _table(spark, root, "embeddings")
     return neighbours.nearest_neighbours(vectors.where("vec_id % 20 = 0"), vectors, k=20)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity scores of all documents, with one fold held out of training."""
+    return toxicity.held_out_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
