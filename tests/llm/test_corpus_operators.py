@@ -115,7 +115,7 @@ def test_contamination_equals_brute_force(spark):
                     of |= ids
         want[i] = (len(words), len(hit), len(of), _sha(",".join(sorted(of))), bool(hit) and 20 * len(hit) >= len(words))
     bench = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
-    assert {r[0]: tuple(r)[1:] for r in contamination_digests(_docs(spark, texts), bench).collect()} == want
+    assert {r[0]: tuple(r)[1:6] for r in contamination_digests(_docs(spark, texts), bench).collect()} == want
     assert contamination_digests(_docs(spark, texts), bench.limit(0)).where("contaminated").count() == 0
 
 

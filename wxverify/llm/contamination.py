@@ -28,26 +28,21 @@ def words_of(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(F.coalesce(text, F.lit("")), UPPER, LOWER), F.lit(WORD), F.lit(0))
 
 
-def terms_of(text: Column) -> Column:
-    """As many words as ``words_of``, all in lower case: equal words always have equal terms, which are cheaper."""
-    return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(WORD), F.lit(0))
-
-
 def benchmark_windows(items: DataFrame, size: int) -> DataFrame:
-    """Distinct windows: ``words``, ``terms`` and the ``item_ids`` that have them.
+    """Distinct windows: ``words`` and the ``item_ids`` that have them.
 
     An item with fewer words than ``size``, but not none, is one window.
     """
-    each = items.select("item_id", words_of(F.col("text")).alias("w"), terms_of(F.col("text")).alias("t")).where(F.size("w") > 0)
+    each = items.select("item_id", words_of(F.col("text")).alias("w")).where(F.size("w") > 0)
     begin = F.explode(F.sequence(F.lit(1), F.greatest(F.size("w") - size + 1, F.lit(1))))
-    windows = each.select("item_id", "w", "t", begin.alias("i"))
-    cut = windows.select("item_id", F.slice("w", F.col("i"), size).alias("words"), F.slice("t", F.col("i"), size).alias("terms"))
-    return cut.groupBy("words", "terms").agg(F.collect_set("item_id").alias("item_ids")).withColumn("window", F.xxhash64("words"))
+    windows = each.select("item_id", "w", begin.alias("i"))
+    cut = windows.select("item_id", F.slice("w", F.col("i"), size).alias("words"))
+    return cut.groupBy("words").agg(F.collect_set("item_id").alias("item_ids")).withColumn("window", F.xxhash64("words"))
 
 
 def token_postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The positional index: ``term``, ``doc_id`` and ``position`` of every occurrence of the given terms."""
-    tokens = docs.select("doc_id", F.posexplode(terms_of(F.col("text"))).alias("position", "term"))
+    tokens = docs.select("doc_id", F.posexplode(words_of(F.col("text"))).alias("position", "term"))
     return tokens.join(terms, "term")
 
 
@@ -62,17 +57,17 @@ def candidate_places(docs: DataFrame, items: DataFrame, size: int = 13, rarest:
     With ``slop`` 0 every exact phrase is among the places; a larger one adds proximity matches.
     """
     windows = benchmark_windows(items, size)
-    small = windows.agg(F.sum(F.size("terms") * 50)).first()[0] or 0
+    small = windows.agg(F.sum(F.size("words") * 50)).first()[0] or 0
     small = small <= SMALL_BYTES
-    places = windows.select("window", F.least(F.size("terms"), F.lit(rarest)).alias("needed"), F.posexplode("terms").alias("place", "term"))
-    counts = token_postings(docs, _sent(places.select("term").distinct(), small)).groupBy("term").agg(F.count("*").alias("count"))
+    places = windows.select("window", F.least(F.size("words"), F.lit(rarest)).alias("needed"), F.posexplode("words").alias("place", "term"))
+    stored = written(token_postings(docs, _sent(places.select("term").distinct(), small)), "postings")
+    counts = stored.groupBy("term").agg(F.count("*").alias("count"))
     rank = F.row_number().over(Window.partitionBy("window").orderBy("count", "term", "place"))
     unseen = F.max(F.isnull("count")).over(Window.partitionBy("window"))
     ranked = places.join(counts, "term", "left").select("*", rank.alias("rank"), unseen.alias("unseen"))
     rare = written(ranked.where(~F.col("unseen") & (F.col("rank") <= rarest)).drop("count", "unseen"), "rare-terms")
 
-    postings = token_postings(docs, _sent(rare.select("term").distinct(), small))
-    shifted = postings.join(_sent(rare, small), "term").withColumn("begin", F.col("position") - F.col("place"))
+    shifted = stored.join(_sent(rare, small), "term").withColumn("begin", F.col("position") - F.col("place"))
     if slop:
         off = F.explode(F.when(F.col("rank") == 1, F.array(F.lit(0))).otherwise(F.sequence(F.lit(-slop), F.lit(slop))))
         shifted = shifted.withColumn("off", off).withColumn("begin", F.col("begin") + F.col("off"))
@@ -116,16 +111,18 @@ def covered(stretches: Column) -> Column:
     return F.aggregate(stretches, start, add, lambda seen: seen["n"])
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: float = 0.05) -> DataFrame:
+def contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: float = 0.05, slop: int = 0) -> DataFrame:
     """How much of each document is benchmark text.
 
     Returns one row per row of ``docs``: ``doc_id``, ``n_words``, ``n_hit`` (words inside an exact occurrence of any
-    window), ``item_ids`` (sorted as strings) and ``contaminated``, true if words are hit and make up at least
-    ``share`` of the document.  A null text has no words, an item without words is in no document, and rows without
+    window), ``item_ids`` (sorted as strings), ``n_near`` (places that have only the rarest words of a window, within
+    ``slop`` words of where they belong) and ``contaminated``, true if words are hit and make up at least ``share`` of
+    the document.  Rows that share a doc_id share the places found in any of them, each compared with its own text.  A null text has no words, an item without words is in no document, and rows without
     a doc_id are never hit.
     """
     exact = F.filter("matches", lambda m: m["exact"])
-    found = benchmark_matches(docs, items, size).select("doc_id", "text", exact.alias("matches"))
+    near = F.size(F.filter("matches", lambda m: ~m["exact"]))
+    found = benchmark_matches(docs, items, size, slop).select("doc_id", "text", exact.alias("matches"), F.when(near > 0, near).otherwise(0).alias("n_near"))
     items_hit = F.array_distinct(F.flatten(F.transform("matches", lambda m: m["item_ids"])))
     none = F.array().cast("array<string>")
     counted = found.select(
@@ -133,15 +130,17 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = 13, share: floa
         F.regexp_count(F.coalesce("text", F.lit("")), F.lit(ANY_CASE_WORD)).cast("long").alias("n_words"),
         F.coalesce(covered(F.col("matches")), F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce(F.array_sort(items_hit.cast("array<string>")), none).alias("item_ids"),
+        F.col("n_near").cast("long").alias("n_near"),
     )
     return counted.withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * share))
 
 
 def contamination_digests(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``contamination`` with the items of each document as a count and a digest."""
-    return contamination(docs, items).select(
+    """``contamination`` with the items of each document as a count and a digest, and matches within two words."""
+    return contamination(docs, items, slop=2).select(
         "doc_id", "n_words", "n_hit",
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         "contaminated",
+        "n_near",
     )

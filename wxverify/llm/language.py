@@ -8,7 +8,6 @@ of that language are that have about as many different trigrams.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ BANDS = FEATURES_BITS + 2
 TELLING = 20
 #: So many trigrams are drawn from sampled texts to see how far away shorter ones are.
 SHORTER = (12, 40, 120, 400)
-LETTER = re.compile(r"[^\W\d_]")
 #: ASCII characters that aren't letters all count as a space.
 _PLAIN = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 UNKNOWN = "und"
@@ -56,7 +54,7 @@ class LanguageModel:
 
     def nearest(self, text: str | None) -> tuple[str, float, bool]:
         """Language, cosine, and whether the text is rejected: its cosine is below the floor of that language and band."""
-        if not text or not LETTER.search(text):
+        if not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, True
         if not self.languages:
             return UNKNOWN, 0.0, False

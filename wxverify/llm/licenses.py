@@ -14,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxverify.llm.tables import written
+
 #: Short notices by SPDX identifier, as they stand in file headers and licence files.
 TEMPLATES = (
     ("MIT", "Released under the MIT License."),
@@ -58,9 +60,9 @@ HEADERS = (
 )
 #: Lines without any of these aren't notices.
 NOTICE = r"(?i)licen[cs]e|copyright|permission is hereby|redistribution and use"
-#: Comments in brackets, and runs of lines that are comments or notices.
+#: Comments in brackets, which run to the end of the text if they are never closed, and runs of lines that are comments or notices.
 BLOCK = (
-    r"(?s:/\*.*?\*/|<!--.*?-->)|(?m:^)"
+    r"(?s:/\*.*?(?:\*/|\z)|<!--.*?(?:-->|\z))|(?m:^)"
     rf"(?:(?=[ \t]*+(?:#|//|\*|--|;|%|\.\. |dnl )|[^\n]*?(?:{NOTICE}))[^\n]++\n?+)++"
 )
 LICENCE_FILE = r"(?i)(?:^|/)(?:licen[cs]e|copying|notice)[^/]*$"
@@ -101,14 +103,14 @@ def notice_licences(
     texts = found.sparkSession.createDataFrame(pa.table(dict(zip(("licence", "text"), map(list, zip(*known))))))
     texts = texts.withColumn("template", F.sha2("text", 256))
     templates = texts.select("template", "licence")
-    found = found.withColumn("text", F.col("notice")).withColumn("notice", F.sha2("notice", 256))
+    found = written(found.withColumn("text", F.col("notice")).withColumn("notice", F.sha2("notice", 256)), "notices")
     distinct = found.select("notice", "text").dropDuplicates(["notice"])
     terms = lambda df, name: df.select(name, F.explode(split(F.col("text"))).alias("term")).groupBy(name, "term").agg(F.count("*").alias("tf"))
-    ours, theirs = terms(distinct, "notice"), terms(texts, "template")
+    ours, theirs = written(terms(distinct, "notice"), "notice-terms"), terms(texts, "template")
     both = ours.select("term").unionAll(theirs.select("term"))
     weight = both.groupBy("term").agg((1 / F.log1p(F.count("*"))).alias("idf"))
     weigh = lambda df: df.join(weight, "term").withColumn("w", F.col("tf") * F.col("idf"))
-    ours, theirs = weigh(ours), weigh(theirs)
+    ours, theirs = written(weigh(ours), "weighed-notices"), written(weigh(theirs), "weighed-templates")
     length = lambda df, name: df.groupBy(name).agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias(f"{name}_length"))
     dot = ours.select("notice", "term", "w").join(theirs.select("template", "term", F.col("w").alias("v")), "term")
     dot = dot.groupBy("notice", "template").agg(F.sum(F.col("w") * F.col("v")).alias("dot"))
@@ -116,7 +118,7 @@ def notice_licences(
     scored = dot.join(length(ours, "notice"), "notice").join(length(theirs, "template"), "template").join(templates, "template")
     best = scored.select("notice", F.struct(F.round(cosine, 9).alias("similarity"), "licence").alias("s")).groupBy("notice").agg(F.max("s").alias("s"))
     near = best.select("notice", "s.licence", "s.similarity").where(F.col("similarity") >= least)
-    return found.select("path", "notice").join(near, "notice").drop("notice")
+    return written(found.select("path", "notice").join(near, "notice").drop("notice"), "notice-licences")
 
 
 def licences(files: DataFrame, least: float = 0.6) -> DataFrame:

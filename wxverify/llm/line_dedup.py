@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxverify.llm.tables import free_name, written
+
 #: ASCII white space, which a line's key doesn't begin or end with.
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -32,23 +34,24 @@ def line_key(line: Column) -> Column:
 
 
 def line_occurrences(docs: DataFrame, min_chars: int) -> DataFrame:
-    """``line_hash``, ``doc_id`` and ``position`` of every line whose key has at least ``min_chars`` characters."""
+    """``line_hash`` and ``check``, ``share``, ``doc_id`` and ``position`` of every line whose key has at least ``min_chars`` characters."""
     lines = docs.select("doc_id", F.posexplode(lines_of(F.col("text"))).alias("position", "line"))
     long_enough = lines.where(F.char_length("line") >= min_chars).where(
         F.char_length(F.btrim("line", F.lit(BLANKS))) >= min_chars
     )
-    return long_enough.select(F.xxhash64(line_key(F.col("line"))).alias("line_hash"), "doc_id", "position")
+    key = line_key(F.col("line"))
+    # Two hashes, as at 64 bits some of many billion lines would clash.
+    return long_enough.select(F.xxhash64(key).alias("line_hash"), F.hash(key).alias("check"), F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).alias("share"), "doc_id", "position")
 
 
 def repeated_lines(occurrences: DataFrame, min_docs: int) -> DataFrame:
-    """Lines held by at least ``min_docs`` documents: ``line_hash`` and ``home``, the largest doc_id that holds it."""
-    share = F.pmod(F.xxhash64("doc_id"), F.lit(SHARES)).alias("share")
-    ranged = occurrences.select("line_hash", share, "doc_id", "position").repartitionByRange("line_hash", "share")
-    in_order = Window.partitionBy("line_hash", "share").orderBy(F.desc("doc_id"), "position")
+    """Lines held by at least ``min_docs`` documents: ``line_hash``, ``check`` and ``home``, the largest doc_id that holds it."""
+    ranged = occurrences.repartitionByRange("line_hash", "share")
+    in_order = Window.partitionBy("line_hash", "share", "check").orderBy(F.desc("doc_id"), "position")
     first = ranged.withColumn("before", F.lag("doc_id").over(in_order)).where(~F.col("before").eqNullSafe(F.col("doc_id")))
     return (
-        first.groupBy("line_hash").agg(F.count("*").alias("docs"), F.max("doc_id").alias("home"))
-        .where(F.col("docs") >= min_docs).select("line_hash", "home")
+        first.groupBy("line_hash", "check").agg(F.count("*").alias("docs"), F.max("doc_id").alias("home"))
+        .where(F.col("docs") >= min_docs).select("line_hash", "check", "home")
     )
 
 
@@ -60,8 +63,11 @@ def dropped_line_maps(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     largest doc_id among them.  Rows without a doc_id lose nothing and don't count; rows that share a doc_id
     count as one document and share its map.
     """
-    occurrences = line_occurrences(docs.where(F.col("doc_id").isNotNull()), min_chars)
-    gone = occurrences.join(repeated_lines(occurrences, min_docs), "line_hash").where(F.col("doc_id") < F.col("home"))
+    occurrences = written(line_occurrences(docs.where(F.col("doc_id").isNotNull()), min_chars), "line-hashes")
+    # Each share of a line meets a copy of its row, so a line found everywhere is spread here too.
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share")
+    repeated = written(repeated_lines(occurrences, min_docs), "repeated-lines").select("*", shares)
+    gone = occurrences.join(repeated, ["line_hash", "check", "share"]).where(F.col("doc_id") < F.col("home"))
     word = F.floor(F.col("position") / 64).cast("int").alias("word")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("position") % 64)
     words = gone.groupBy("doc_id", word).agg(F.bit_or(bit).alias("bits"))
@@ -83,10 +89,10 @@ def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int =
 
     A null text stays null, and a text of which every line goes becomes empty.
     """
-    maps = dropped_line_maps(docs, min_chars, min_docs).select(F.col("doc_id").alias("_of"), F.col("dropped").alias("_dropped"))
-    joined = docs.join(maps, docs["doc_id"] == maps["_of"], "left")
-    shorter = F.when(F.col("_dropped").isNull(), docs["text"]).otherwise(F.array_join(kept_lines(docs["text"], F.col("_dropped")), "\n"))
-    return joined.select(*[shorter.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    name = free_name(docs, "dropped")
+    joined = docs.join(dropped_line_maps(docs, min_chars, min_docs).withColumnRenamed("dropped", name), "doc_id", "left")
+    shorter = F.when(F.col(name).isNull(), F.col("text")).otherwise(F.array_join(kept_lines(F.col("text"), F.col(name)), "\n"))
+    return joined.withColumn("text", shorter).select(docs.columns)
 
 
 def line_digests(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:

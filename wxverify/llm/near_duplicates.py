@@ -25,8 +25,6 @@ from wxverify.llm.tables import written
 
 #: At a similarity of 0.8 a pair shares no key in 7 cases of a million.
 BANDS, ROWS = 30, 5
-#: Up to so many document ids (64 MB) are sent to every executor.
-SENT_IDS = 8_000_000
 
 
 def _sketch(text: Column, width: int) -> Column:
@@ -105,10 +103,9 @@ def _leaders(members: DataFrame) -> DataFrame:
 def _texts(docs: DataFrame, pairs: DataFrame, width: int) -> DataFrame:
     """``doc_id`` and whole shingle set of every document in ``pairs``.
 
-    A list of ids that is known to be short goes to where the texts are; otherwise both are shuffled.
+    The ids are a table, so Spark knows its size and sends it to where the texts are if it's small.
     """
     wanted = written(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared-ids")
-    wanted = F.broadcast(wanted) if wanted.count() <= SENT_IDS else wanted
     return written(docs.join(wanted, "doc_id", "left_semi").select("doc_id", _shingle_set(F.col("text"), width).alias("shingles")), "shingle-sets")
 
 
@@ -204,5 +201,4 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
 def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near-duplicates: the one with the smallest doc_id."""
-    gone = near_duplicates(docs, width, percent).where("NOT kept").select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(near_duplicates(docs, width, percent).where("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)

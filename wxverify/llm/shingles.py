@@ -6,7 +6,7 @@ import numpy as np
 import xxhash
 
 #: Word hashes are kept up to this many words, then forgotten.
-MEMO_WORDS = 500_000
+MEMO_WORDS = 50_000
 #: Places that the two permutations permute.
 UNIVERSE = 1 << 20
 #: Rows of the permuted table that are compared at once.

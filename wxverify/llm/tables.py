@@ -23,6 +23,14 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has such a column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _name_folder(spark: SparkSession) -> None:
     """In local mode, where driver and tasks share a disk, an unset folder becomes a new temporary one."""
     context = spark.sparkContext
