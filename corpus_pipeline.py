@@ -14,7 +14,7 @@ from wxverify.llm.language import fit_languages, identified
 from wxverify.llm.line_dedup import without_repeated_lines
 from wxverify.llm.near_duplicates import without_near_duplicates
 from wxverify.llm.pieces import decoded_text, encode_documents
-from wxverify.llm.tables import written
+from wxverify.llm.tables import free_name, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,8 +23,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     If no document has a language label, only those that are null or have no letter are dropped.
     """
     model = fit_languages(docs)
-    found = docs.withColumn("_found", identified(F.col("text"), model))
-    return found.where("NOT _found.rejected").drop("_found")
+    name = free_name(docs, "found")
+    return docs.withColumn(name, identified(F.col("text"), model)).where(~F.col(name)["rejected"]).drop(name)
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,8 +40,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents of which at least a twentieth is text of the benchmark."""
     hit = contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).where("contaminated")
-    gone = hit.select(F.col("doc_id").alias("_gone"))
-    return docs.join(gone, docs["doc_id"] == gone["_gone"], "left_anti")
+    return docs.join(hit.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
