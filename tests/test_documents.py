@@ -3,6 +3,7 @@
 import datetime as dt
 import xml.etree.ElementTree as ET
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests import comparing
@@ -142,3 +143,24 @@ def test_pairs_are_never_both_rows_and_rejects(spark, data_dir):
     total = docs.select("location_name", "snapshot_ts_utc").distinct().count()
     assert ok.count() + bad.count() == total
     assert documents.document_rows(parsed).filter(F.col("valid_ts_utc").isNull()).count() == 0
+
+
+BODY = ("<data><time-layout><layout-key>k</layout-key><start-valid-time>2026-04-18T14:00:00-04:00</start-valid-time></time-layout>"
+        "<parameters><temperature type=\"hourly\" time-layout=\"k\"><value>1</value></temperature></parameters></data>")
+
+
+@pytest.mark.parametrize("xml", [
+    f"<dwml><!-- ends with </dwml> -->{BODY}</dwml>",
+    f"<?xml version=\"1.0\"?><!DOCTYPE dwml [<!ELEMENT dwml ANY><!ENTITY a \"]>\">]><dwml>{BODY}</dwml>\n<!-- end -->",
+    f"<dwml>{BODY}<dwml a=\"x>y\"><dwml/></dwml></dwml>",
+    f"<dwml>{BODY}<more><![CDATA[</dwml>]]></more></dwml>",
+])
+def test_well_formed_documents_are_accepted(spark, xml):
+    rows, rejects = _doc(spark, xml)
+    assert [r.temp_f for r in rows] == [1.0] and not rejects
+
+
+@pytest.mark.parametrize("end", ["text", "<dwml/>", "<other></other>", "</dwml>", "<!-- a -->text<!-- b -->"])
+def test_anything_behind_the_root_is_rejected(spark, end):
+    rows, rejects = _doc(spark, f"<dwml>{BODY}</dwml>{end}")
+    assert rows == [] and [r.reason for r in rejects] == ["not well-formed XML"]

@@ -11,6 +11,7 @@ from wxverify.operators import truth as truth_ops
 from wxverify.schemas import STATION_OBS
 from wxverify.sources import observations
 from wxverify.sources.zones import station_lookup
+from wxverify.streaming import final_truth
 from wxverify.streaming import truth as truth_stream
 
 # Made-up station feed: the 12:58 reading arrives after 14:xx readings (late), one row has a broken time.
@@ -69,3 +70,23 @@ def test_truth_stream_equals_batch_with_late_readings(spark, scratch):
     _run(spark, landing, zl, store, ckpt)
     truth_stream.close_all_windows(spark, store, zl, "2026-03-01", "2026-03-02")
     assert comparing.same_rows([tuple(r) for r in truth_stream.read_truth(spark, store).collect()], expected)
+
+
+def test_final_truth_is_published_once(spark, scratch):
+    """Made-up feed: half past serves both hours, a reading within the wait counts, and one after it doesn't."""
+    batches = [
+        [("ABC", "2026-03-01 11:53", "50.0"), ("ABC", "2026-03-01 12:30", "51.0"), ("XYZ", "2026-03-01 23:45", "1.0")],
+        [("ABC", "2026-03-01 12:01", "52.0"), ("NONE", "2026-03-02 12:30", "1.0")],
+        [("ABC", "2026-03-01 13:00", "53.0"), ("NONE", "2026-03-02 12:31", "1.0")],
+        [("ABC", "2026-03-01 12:00", "54.0"), ("ABC", "2026-03-01 13:01", "M")],
+        [("NONE", "2026-03-03 00:00", "1.0")],
+    ]
+    landing, store, ckpt = (os.path.join(scratch, x) for x in ("landing", "store", "checkpoint"))
+    for part in (batches[:2], batches[2:]):
+        for rows in part:
+            _land(landing, len(os.listdir(landing)) if os.path.isdir(landing) else 0, rows)
+        stream = spark.readStream.schema(STATION_OBS).option("maxFilesPerTrigger", 1).parquet(landing)
+        query = final_truth.start_final_truth(stream, _zones(spark), store, ckpt)
+        query.awaitTermination()
+    got = sorted((r.zone, r.valid_ts_utc.hour, r.tmpf_observed, r.obs_minute_offset, r.n_obs_in_window) for r in final_truth.read_final_truth(spark, store).collect())
+    assert got == [("Z1", 12, 52.0, 1, 3), ("Z1", 13, 53.0, 0, 3)]

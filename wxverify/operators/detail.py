@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wxverify.functions.timeparts import bucket_label, lead_hours
 from wxverify.operators.scoring import NOAA, VENDOR
+from wxverify.sources.sinks import stage
 
 GROUP = ("zone", "source", "bucket")
 
@@ -203,3 +204,49 @@ def worst_errors(detail: DataFrame, k: int = 10) -> DataFrame:
     ).filter(F.col("_r") <= k)
     ranked = per_day.withColumn("rank", F.row_number().over(Window.partitionBy("zone", "source").orderBy(*order)))
     return ranked.filter(F.col("rank") <= k).select("zone", "source", "rank", *cols[2:])
+
+
+def source_blend(detail: DataFrame, split_day: str, a: str = "noaa", b: str = "vendor") -> DataFrame:
+    """The mix of two sources with the least squared error before ``split_day``, tested from that day on.
+
+    Per zone and bucket, ``weight`` is the share of ``a``, from 0 to 1.  It follows from sums over the training hours,
+    which add up from any parts of the data.  Hours count that both sources forecast in the bucket.
+    """
+    mean = lambda source: F.avg(F.when(F.col("source") == source, F.col("forecast_tmpf")))
+    hours = detail.where(F.col("bucket").isNotNull()).groupBy("zone", "bucket", "valid_ts_utc").agg(
+        mean(a).alias("p"), mean(b).alias("v"), F.first("tmpf_observed").alias("o"), F.min("asos_date").alias("day")
+    ).where("p IS NOT NULL AND v IS NOT NULL")
+    hours = stage(hours.withColumn("train", F.col("day") < split_day), "shared-hours")
+    apart, wanted = F.col("p") - F.col("v"), F.col("o") - F.col("v")
+    sums = hours.where("train").groupBy("zone", "bucket").agg(
+        F.count(F.lit(1)).alias("n_train"), F.sum(apart * apart).alias("pp"), F.sum(apart * wanted).alias("po")
+    )
+    best = F.when(F.col("pp") == 0, 0.5).otherwise(F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.try_divide("po", "pp"))))
+    tested = hours.where("NOT train").join(sums.select("zone", "bucket", "n_train", best.alias("weight")), ["zone", "bucket"])
+    off = lambda value: F.avg(F.abs(value - F.col("o")))
+    return tested.groupBy("zone", "bucket").agg(
+        F.first("n_train").alias("n_train"),
+        F.count(F.lit(1)).alias("n_test"),
+        F.first("weight").alias("weight"),
+        off(F.col("p")).alias(f"mae_{a}"),
+        off(F.col("v")).alias(f"mae_{b}"),
+        off(F.col("weight") * F.col("p") + (1 - F.col("weight")) * F.col("v")).alias("mae_blend"),
+    )
+
+
+def error_sketches(pairs: DataFrame, size: int = 1000) -> DataFrame:
+    """A mergeable summary of absolute errors (a KLL sketch) per scored date, zone, source and bucket."""
+    held = pairs.where(F.col("bucket").isNotNull()).groupBy("asos_date", "zone", "source", "bucket")
+    return held.agg(F.count(F.lit(1)).alias("n"), F.kll_sketch_agg_double("abs_error", F.lit(size)).alias("errors"))
+
+
+def quantile_trend(sketches: DataFrame, days: int = 7) -> DataFrame:
+    """Median, 90th and 99th percentile of error over the ``days`` dates that end on each date with pairs."""
+    key = ("zone", "source", "bucket", "asos_date")
+    served = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), lambda i: F.date_format(F.date_add(F.to_date("asos_date"), i), "yyyy-MM-dd"))
+    offered = sketches.select("zone", "source", "bucket", F.explode(served).alias("asos_date"), "n", "errors")
+    merged = offered.join(sketches.select(*key), list(key), "left_semi").groupBy(*key).agg(
+        F.sum("n").alias("n"), F.kll_merge_agg_double("errors").alias("errors")
+    )
+    at = lambda rank: F.kll_sketch_get_quantile_double("errors", F.lit(rank))
+    return merged.select(*key, "n", at(0.5).alias("p50"), at(0.9).alias("p90"), at(0.99).alias("p99"))

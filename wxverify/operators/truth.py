@@ -1,8 +1,8 @@
 """Observed truth: the reading nearest each top of the hour, and dense hourly truth per zone.
 
 The nearest-reading search is a two-sided as-of join with a ±30 minute
-tolerance.  Instead of a range join, every reading is expanded to the (at
-most two) hours whose window contains it, and each (station, hour) group is
+tolerance by default.  Instead of a range join, every reading is expanded to the
+hours whose window contains it (at most two by default), and each (station, hour) group is
 reduced with ``min_by``.  Groups are bounded by the readings of one station
 in one hour, so no key can grow with the history.
 """
@@ -18,15 +18,10 @@ WINDOW_MIN = 30
 
 def _candidates(readings: DataFrame, window_min: int, day_bounded: bool) -> DataFrame:
     """Each reading paired with the top-of-hour instants within ``window_min`` minutes of it."""
-    hour_floor = F.date_trunc("hour", F.col("ts"))
-    expanded = readings.select(
-        "station",
-        "ts",
-        "tmpf",
-        F.explode(
-            F.array(hour_floor, hour_floor + F.expr("INTERVAL 1 HOUR"))
-        ).alias("hour_ts"),
-    )
+    window = F.make_dt_interval(mins=F.lit(window_min))
+    first, last = F.date_trunc("hour", F.col("ts") - window), F.date_trunc("hour", F.col("ts") + window)
+    hours = F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("hour_ts")
+    expanded = readings.select("station", "ts", "tmpf", hours)
     offset_sec = (F.unix_seconds(F.col("ts")) - F.unix_seconds(F.col("hour_ts")))
     cand = expanded.withColumn("offset_sec", offset_sec).filter(
         F.abs(F.col("offset_sec")) <= window_min * 60
@@ -64,6 +59,26 @@ def nearest_observation(
     )
 
 
+def window_study(readings: DataFrame, stations: DataFrame, forecasts: DataFrame, start: str, end: str, tolerances: tuple[int, ...]) -> DataFrame:
+    """Hours filled, distance of the reading and forecast error per zone for each tolerance in minutes.
+
+    The nearest reading within a small tolerance is the one within a large tolerance, if it's near enough.  So each
+    hour's reading is looked for once.  Hours see readings of any date.
+    """
+    nearest = nearest_observation(readings.where(F.col("tmpf").isNotNull()), max(tolerances)).withColumnRenamed("hour_ts", "valid_ts_utc")
+    hours = hour_grid(stations.select("station", "zone"), start, end).join(nearest, ["station", "valid_ts_utc"])
+    hours = hours.select("zone", "valid_ts_utc", F.col("tmpf").alias("observed"), F.abs("obs_minute_offset").alias("distance"))
+    errors = forecasts.join(hours, ["zone", "valid_ts_utc"]).select("zone", "source", "distance", F.abs(F.col("forecast_tmpf") - F.col("observed")).alias("off"))
+    within = lambda value: [F.struct(F.lit(t).alias("tolerance_min"), *value(F.col("distance") <= t)) for t in tolerances]
+    stacked = lambda df, value: df.groupBy("zone").agg(F.array(*within(value)).alias("t")).select("zone", F.inline("t"))
+    filled = stacked(hours, lambda near: [F.count(F.when(near, 1)).alias("hours_filled"), F.avg(F.when(near, F.col("distance"))).alias("mean_distance_min")])
+    by_source = lambda near, source: F.avg(F.when(near & (F.col("source") == source), F.col("off"))).alias(f"mae_{source}")
+    scored = stacked(errors, lambda near: [by_source(near, "noaa"), by_source(near, "vendor")])
+    asked = stations.select("zone", F.explode(F.array(*map(F.lit, tolerances))).alias("tolerance_min"))
+    out = asked.join(filled, ["zone", "tolerance_min"], "left").join(scored, ["zone", "tolerance_min"], "left")
+    return out.withColumn("hours_filled", F.coalesce("hours_filled", F.lit(0)))
+
+
 def hour_grid(stations: DataFrame, start: str, end: str) -> DataFrame:
     """Every top-of-hour of UTC dates ``start`` through ``end`` (inclusive) for each zone row."""
     hours = F.sequence(

@@ -7,10 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxverify.functions.timeparts import bucket_label, lead_hours
 from wxverify.operators import detail as ops
+from wxverify.operators import truth as truth_ops
 from wxverify.plans import defaults, inputs
-from wxverify.session import use_utc
+from wxverify.schemas import SCORE_DETAIL
+from wxverify.session import scratch_path, use_utc
 from wxverify.sources import vendor
+from wxverify.sources.sinks import replace_partitions
 from wxverify.sources.tables import read_table
 from wxverify.sources.zones import station_lookup
 
@@ -86,3 +90,44 @@ def revision_skill(spark: SparkSession, root: str) -> DataFrame:
 def worst_errors(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k largest forecast errors per zone and source over the period (all lead times)."""
     return ops.worst_errors(inputs.score_detail(spark, root), k)
+
+
+def source_blend(spark: SparkSession, root: str, split_day: str = defaults.FIT_SPLIT_DAY) -> DataFrame:
+    """The best mix of both sources before ``split_day``, and its error against theirs from that day on."""
+    return ops.source_blend(inputs.bucketed_detail(spark, root), split_day)
+
+
+def truth_window_study(spark: SparkSession, root: str, tolerances: tuple[int, ...] = (5, 30, 90, 180)) -> DataFrame:
+    """Hours filled and forecast error per zone if observed truth took readings up to so many minutes away."""
+    zl = inputs.zone_list(spark, root)
+    start, end = defaults.PERIOD_START, defaults.PERIOD_END
+    lead = lead_hours(F.col("valid_ts_utc"), F.col("snapshot_ts_utc"))
+    forecasts = inputs.unified_forecasts(spark, root, zl, start, end).where(bucket_label(lead).isNotNull())
+    return truth_ops.window_study(inputs.readings(spark, root), station_lookup(zl), forecasts, start, end, tolerances)
+
+
+def vendor_unit_check(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each vendor file's values are in °F or °C, and whether that differs from the unit on record."""
+    zl = inputs.zone_list(spark, root)
+    return vendor.unit_check(read_table(spark, root, "vendor_capture"), zl, inputs.hourly_truth(spark, root, zl=zl))
+
+
+def store_error_sketches(pairs: DataFrame, store: str) -> None:
+    """Replace the stored error summaries of the dates that ``pairs`` has; all others stay."""
+    replace_partitions(ops.error_sketches(pairs), store, "asos_date", ("zone", "source", "bucket"))
+
+
+def read_quantile_trend(spark: SparkSession, store: str) -> DataFrame:
+    """The trend from stored summaries alone."""
+    return ops.quantile_trend(spark.read.schema("zone string, source string, bucket string, n long, errors binary, asos_date string").parquet(store))
+
+
+def error_quantile_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Median, 90th and 99th percentile of forecast error over each trailing week.
+
+    Summaries of the stored pairs come first; then those of each date that is scored anew take their place.
+    """
+    store = scratch_path(use_utc(spark), "error-summaries")
+    store_error_sketches(read_table(spark, root, "hourly_detail").select(*SCORE_DETAIL.fieldNames()), store)
+    store_error_sketches(inputs.score_detail(spark, root), store)
+    return read_quantile_trend(spark, store)

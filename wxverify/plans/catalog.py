@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from wxverify.plans import analysis, captures, exports, history, ingest, quality, reports, scoring, truth
+from wxverify.plans import analysis, captures, exports, history, ingest, nightly, quality, recovery, reports, scoring, truth
 
 REPORTS = {
     "zones_load": truth.zones_load,
@@ -75,4 +75,12 @@ REPORTS = {
     "skill_vs_persistence": analysis.skill_vs_persistence,
     "worst_errors": analysis.worst_errors,
     "revision_skill": analysis.revision_skill,
+    "nightly_refresh": nightly.nightly_refresh,
+    "nightly_refresh_store": nightly.nightly_refresh_store,
+    "vendor_day_recovery": recovery.vendor_day_recovery,
+    "source_blend": analysis.source_blend,
+    "truth_window_study": analysis.truth_window_study,
+    "history_runs": exports.history_runs,
+    "error_quantile_trend": analysis.error_quantile_trend,
+    "vendor_unit_check": analysis.vendor_unit_check,
 }

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxverify.operators import history as hist
+from wxverify.operators import runs
 from wxverify.operators import scores as score_ops
 from wxverify.plans import inputs
 from wxverify.schemas import SCORES
@@ -63,6 +64,29 @@ def read_compacted(spark: SparkSession, dest: str) -> DataFrame:
     return spark.read.parquet(f"{dest.rstrip('/')}/{names[-1]}")
 
 
+def history_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The history as stretches of snapshots that repeat the same forecast of a target hour."""
+    return runs.history_runs(history_compact(spark, root))
+
+
+def _size(spark: SparkSession, path: str) -> int:
+    fs, p = _fs(spark, path)
+    return fs.getContentSummary(p).getLength()
+
+
+def run_history_runs(spark: SparkSession, root: str, dest: str) -> dict[str, int]:
+    """Write the runs and their snapshots under ``dest``, and tell the rows and bytes before and after."""
+    history = history_compact(spark, root)
+    in_ranges(runs.history_runs(history), "location_name", "valid_ts_utc").write.mode("errorifexists").parquet(f"{dest}/runs")
+    runs.numbered_snapshots(history).write.mode("errorifexists").parquet(f"{dest}/snapshots")
+    return {
+        "rows_before": inputs.history(spark, root).count(),
+        "rows_after": spark.read.parquet(f"{dest}/runs").count(),
+        "bytes_before": _size(spark, table_path(root, "forecast_hourly")),
+        "bytes_after": _size(spark, dest),
+    }
+
+
 def register_views(spark: SparkSession, root: str) -> list[str]:
     """Expose history, snapshot list, latest forecast and scores as temporary views for ``spark.sql``."""
     h = inputs.history(spark, root)

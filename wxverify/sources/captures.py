@@ -30,17 +30,38 @@ def capture_dedupe(files: DataFrame, tz: str = CAPTURE_TZ) -> DataFrame:
         F.to_date(F.from_utc_timestamp("modification_time", tz)).alias("capture_date"),
         F.sha2("content", 256).alias("sha256"),
     )
-    distinct = s.dropDuplicates(["path", "modification_time", "content"])
+    seen = s.select("path", "modification_time", "capture_date", "sha256").distinct()
+    # File bytes only decide between sightings of one path at one time, so only theirs are moved.
+    tied = seen.groupBy("path", "modification_time").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    place = F.lit(0)
+    if not tied.isEmpty():
+        order = Window.partitionBy("path", "modification_time").orderBy("content")
+        ranked = s.join(tied, ["path", "modification_time"], "left_semi").select("path", "modification_time", "sha256", F.dense_rank().over(order).alias("place"))
+        seen, place = seen.join(ranked.distinct(), ["path", "modification_time", "sha256"], "left"), F.col("place")
     # One window partition per capture date: bounded by the sightings of one day.
-    w = Window.partitionBy("capture_date").orderBy("modification_time", "path", "content")
-    decided = distinct.withColumn(
+    w = Window.partitionBy("capture_date").orderBy("modification_time", "path", place)
+    decided = seen.withColumn(
         "action",
         F.when(F.lag("sha256").over(w) == F.col("sha256"), F.lit("skip")).otherwise(F.lit("copy")),
     ).select("path", "modification_time", "sha256", "action")
-    out = s.join(decided, ["path", "modification_time", "sha256"], "inner")
+    out = s.drop("content").join(decided, ["path", "modification_time", "sha256"], "inner")
     return out.select("path", "modification_time", "capture_date", "sha256", "action")
 
 
+def recovered_files(files: DataFrame, deliveries: DataFrame, tz: str = CAPTURE_TZ) -> DataFrame:
+    """One export file for each date: ``capture_file``, ``content`` and ``origin``.
+
+    It's what the share held last on that date ('share') or, for dates on which nothing was seen there, the morning
+    attachment from the mailbox ('mail').
+    """
+    seen = files.withColumn("capture_date", F.to_date(F.from_utc_timestamp("modification_time", tz)))
+    # Partial aggregation leaves one file for each date and task before anything is moved.
+    shared = seen.groupBy("capture_date").agg(F.max(F.struct("modification_time", "path", "content"))["content"].alias("content"))
+    mailed = capture_select(deliveries).where("slot = 'am'").select("capture_date", "content").join(shared, "capture_date", "left_anti")
+    both = shared.withColumn("origin", F.lit("share")).unionByName(mailed.withColumn("origin", F.lit("mail")))
+    return both.select(F.concat(F.date_format("capture_date", "yyyy-MM-dd"), F.lit(".csv")).alias("capture_file"), "content", "origin")
+
+
 def capture_select(deliveries: DataFrame, prefix: str = SUBJECT_PREFIX, sender_hint: str = SENDER_HINT) -> DataFrame:
     """Per received day and am/pm slot, the export attachment of the last qualifying message.
 

@@ -43,9 +43,11 @@ DOCUMENT_SCHEMA = (
 )
 
 
-# The parser stops at the end of the root element; only blanks, comments and instructions may follow it.
-_ASIDE = r"(?:\s++|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^>]*+>)*+"
-ONE_ROOT = rf"(?s)^\uFEFF?{_ASIDE}<([\w.:-]++)(?>[^>]*+(?<=/)>|.*?</\1\s*+>){_ASIDE}$"
+# Parts that may hold anything that looks like a tag, and the document type with the declarations inside it.
+ASIDES = r"(?s)<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
+_PLAIN = r"""(?:[^\[\]<>"']|"[^"]*+"|'[^']*+')*+"""
+DOCTYPE = rf"""<!DOCTYPE{_PLAIN}(?:\[(?:[^\]"']|"[^"]*+"|'[^']*+')*+\]\s*+)?>"""
+TAG = r"""<(?:[^>"']|"[^"]*+"|'[^']*+')*+>"""
 
 _ENTRY_ARRAY = "array<struct<measure: string, pos: int, t: string, value: double>>"
 
@@ -54,6 +56,24 @@ def _instant(t: Column) -> Column:
     return F.try_to_timestamp(F.trim(t), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
 
 
+def _one_root(xml: Column) -> Column:
+    """Whether nothing but blanks, comments and instructions stands around a single root element.
+
+    The parser stops at the end of the root.  So the depth of the tags must return to zero once, at the last one.
+    """
+    plain = F.regexp_replace(F.regexp_replace(xml, ASIDES, ""), DOCTYPE, "")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("roots"))
+
+    def follow(seen: Column, tag: Column) -> Column:
+        alone = tag.endswith("/>")
+        depth = seen["depth"] + F.when(tag.startswith("</"), -1).when(alone, 0).otherwise(1)
+        return F.struct(depth.alias("depth"), (seen["roots"] + F.when(depth == 0, 1).otherwise(0)).alias("roots"))
+
+    whole = lambda text: F.regexp_like(text, F.lit(r"(?s)^\uFEFF?\s*+<.*>\s*+$"))
+    ends = lambda text: F.aggregate(F.regexp_extract_all(text, F.lit(TAG), F.lit(0)), start, follow)
+    return _bind(plain, lambda text: whole(text) & (ends(text) == F.struct(F.lit(0).alias("depth"), F.lit(1).alias("roots"))))
+
+
 def _bind(value: Column, body) -> Column:
     """Evaluate ``value`` once and pass it to ``body``.
 
@@ -110,7 +130,7 @@ def parse_documents(docs: DataFrame) -> DataFrame:
         def with_entries(entries: Column) -> Column:
             reason = (
                 F.when(
-                    d.isNull() | d.getField("_corrupt_record").isNotNull() | ~F.regexp_like("xml", F.lit(ONE_ROOT)),
+                    d.isNull() | d.getField("_corrupt_record").isNotNull() | ~_one_root(F.col("xml")),
                     F.lit("not well-formed XML"),
                 )
                 .when(params.isNull() | (F.size(params) == 0), F.lit("no parameters element"))

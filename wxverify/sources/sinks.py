@@ -62,6 +62,24 @@ def staged_replace_partitions(
     return n
 
 
+def replace_keys(
+    new: DataFrame, path: str, partition_col: str, key: tuple[str, ...], sort_cols: tuple[str, ...] = ()
+) -> None:
+    """Put ``new`` into the table at ``path`` in place of all stored rows that share a ``key`` with it.
+
+    A key may have many rows, such as a snapshot with its target hours.  Only partitions that ``new`` touches are read
+    and rewritten, from a completed staged copy, so a replay after a failure gives the same table.
+    """
+    spark = new.sparkSession
+    new = stage(new, "replacing-rows")
+    if path_exists(spark, path):
+        # The rows of one run lie in few partitions; a literal list prunes the stored table to them.
+        touched = [r[0] for r in new.select(partition_col).distinct().collect()]
+        stored = spark.read.schema(new.schema).parquet(path).where(F.col(partition_col).isin(touched))
+        new = stage(stored.join(new.select(*key).distinct(), list(key), "left_anti").select(new.columns).unionByName(new), "replaced-rows")
+    replace_partitions(new, path, partition_col, sort_cols)
+
+
 def append_partitions(df: DataFrame, path: str, partition_col: str, sort_cols: tuple[str, ...] = ()) -> None:
     """Append rows, partitioned by ``partition_col`` (never rewrites existing files)."""
     out = in_ranges(df, partition_col, *sort_cols)
