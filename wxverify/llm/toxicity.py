@@ -274,8 +274,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxi
         voting = Voting(frozenset(learned))
         return lambda text, words: voting(text, voting.listed(words), len(words))
 
-    voted = texts.withColumn("mask", _reading(F.col("text"), "int", vote))
-    patterns = voted.groupBy("mask", F.coalesce("toxic", F.lit(-1))).count().collect()
+    voted = written(texts.select("doc_id", F.coalesce("toxic", F.lit(-1)).alias("toxic"), _reading(F.col("text"), "int", vote).alias("mask")), "votes")
+    patterns = voted.groupBy("mask", "toxic").count().collect()
     if not patterns:
         return None
     masks, given, counts = (np.array(column) for column in zip(*sorted(patterns)))
@@ -288,7 +288,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxi
     def stem_counts():
         return lambda _, words: [len(words), *(place[s] for w in words for s in stems(w) if s in place)]
 
-    picked = voted.where(chosen(F.col("doc_id"), sample, share)).select("mask", _reading(F.col("text"), "array<int>", stem_counts).alias("stems")).collect()
+    sampled = voted.where(chosen(F.col("doc_id"), sample, share)).select("doc_id", "mask").dropDuplicates(["doc_id"])
+    picked = docs.select("doc_id", "text").join(sampled, "doc_id").select("mask", _reading(F.col("text"), "array<int>", stem_counts).alias("stems")).collect()
     fired = np.array([r["mask"] for r in picked], np.int64)
     x = np.zeros((len(picked), len(VOTERS) + len(learned)), np.float32)
     x[:, : len(VOTERS)] = _bits(fired)
