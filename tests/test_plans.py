@@ -31,3 +31,9 @@ def test_daily_score_reads_only_its_window(spark, data_dir):
     p = plan(REPORTS["daily_score"](spark, f"{data_dir}/sf0.001"))
     assert "In(capture_file, [2026-03-07.csv,2026-03-08.csv]" in p
     assert "PushedFilters: [IsNotNull(snapshot_ts_utc), IsNotNull(valid_ts_utc), GreaterThanOrEqual(snapshot_ts_utc" in p
+
+
+@pytest.mark.parametrize("name", ["zone_report_export", "bias_correction_fit", "bias_corrected_scores", "skill_vs_persistence"])
+def test_history_is_read_before_its_parts_are_worked_out(spark, data_dir, name):
+    """These reports use the history or the scored pairs several times, but from a stored copy."""
+    assert plan(REPORTS[name](spark, f"{data_dir}/sf0.001")).count("forecast_hourly.parquet") == 0

@@ -14,7 +14,7 @@ from wxverify.plans import defaults, inputs
 from wxverify.schemas import SCORE_DETAIL
 from wxverify.session import scratch_path, use_utc
 from wxverify.sources import vendor
-from wxverify.sources.sinks import replace_partitions
+from wxverify.sources.sinks import replace_partitions, stage
 from wxverify.sources.tables import read_table
 from wxverify.sources.zones import station_lookup
 
@@ -45,22 +45,18 @@ def approx_error_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return ops.error_quantiles(inputs.bucketed_detail(spark, root))
 
 
-def _fit(spark: SparkSession, root: str, split_day: str, zl: DataFrame | None = None) -> DataFrame:
-    # As an end of the period, the split reaches the scan of the history.
-    last = (dt.date.fromisoformat(split_day) - dt.timedelta(days=1)).isoformat()
-    return ops.bias_correction_fit(inputs.bucketed_detail(spark, root, zl, end=last))
-
-
 def bias_correction_fit(spark: SparkSession, root: str, split_day: str = defaults.FIT_SPLIT_DAY) -> DataFrame:
     """Linear correction per zone, source and bucket learned from days before ``split_day``."""
-    return _fit(spark, root, split_day)
+    # As an end of the period, the split reaches the scan of the history.
+    last = (dt.date.fromisoformat(split_day) - dt.timedelta(days=1)).isoformat()
+    return ops.bias_correction_fit(stage(inputs.bucketed_detail(spark, root, end=last), "scored-pairs"))
 
 
 def bias_corrected_scores(spark: SparkSession, root: str, split_day: str = defaults.FIT_SPLIT_DAY) -> DataFrame:
     """Walk-forward check: the correction fitted before ``split_day`` applied on and after it."""
-    zl = inputs.zone_list(spark, root)
-    test = inputs.bucketed_detail(spark, root, zl, start=split_day)
-    return ops.bias_corrected_scores(test, _fit(spark, root, split_day, zl))
+    pairs = stage(inputs.bucketed_detail(spark, root), "scored-pairs")
+    before = F.col("asos_date") < split_day
+    return ops.bias_corrected_scores(pairs.where(~before), ops.bias_correction_fit(pairs.where(before)))
 
 
 def source_difference_test(spark: SparkSession, root: str) -> DataFrame:
@@ -78,8 +74,8 @@ def vendor_timezone_check(spark: SparkSession, root: str) -> DataFrame:
 def skill_vs_persistence(spark: SparkSession, root: str) -> DataFrame:
     """Forecast skill against the 'nothing changes' baseline, per zone, source and bucket."""
     zl = inputs.zone_list(spark, root)
-    readings = inputs.readings(spark, root).join(station_lookup(zl).select("station", "zone"), "station")
-    return ops.skill_vs_persistence(inputs.bucketed_detail(spark, root, zl), readings)
+    readings = stage(inputs.readings(spark, root).join(station_lookup(zl).select("station", "zone"), "station"), "zone-readings")
+    return ops.skill_vs_persistence(stage(inputs.bucketed_detail(spark, root, zl), "scored-pairs"), readings)
 
 
 def revision_skill(spark: SparkSession, root: str) -> DataFrame:

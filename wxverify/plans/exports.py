@@ -14,7 +14,7 @@ from wxverify.operators import scores as score_ops
 from wxverify.plans import inputs
 from wxverify.schemas import SCORES
 from wxverify.sources.history import distinct_history
-from wxverify.sources.sinks import in_ranges, path_exists
+from wxverify.sources.sinks import in_ranges, path_exists, stage
 from wxverify.sources.tables import table_path
 
 VERSIONS = "_versions"
@@ -130,7 +130,8 @@ def zone_report_export(spark: SparkSession, root: str) -> DataFrame:
     ``item`` is the snapshot's or the target's time.  A location's history
     grows without limit, so it's spread over records and never nested in one.
     """
-    h = inputs.history(spark, root)
+    # All sections come from one copy without repeats.
+    h = stage(history_compact(spark, root), "reported-history")
     meta = hist.zone_summary(h)
     cc = hist.current_conditions(h)
     headline = cc.select("location_name", F.struct(*[c for c in cc.columns if c != "location_name"]).alias("headline"))

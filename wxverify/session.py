@@ -7,6 +7,7 @@ other helpers find a shared folder for staged writes and checkpoints.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,12 +24,17 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Raises when it is unset: staging on a machine-local folder would not
-    survive the loss of an executor.
+    In local mode, where driver and tasks share a disk, an unset folder becomes
+    a new temporary one.  On a cluster this raises: staging on a machine-local
+    folder would not survive the loss of an executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    master = spark.sparkContext.master
+    if not root and master.startswith("local") and not master.startswith("local-cluster"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder that all executors can reach"
