@@ -265,17 +265,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxi
     class, and the classifier learns from about ``sample`` documents that any voter fires on and as many others.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    texts = docs.select("doc_id", "text").join(known, "doc_id", "left")
+    texts = docs.select("doc_id", "text")
     sizes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     of_class = F.when(F.col("toxic") == 1, F.lit(max(1, sizes.get(1, 0)))).otherwise(F.lit(max(1, sizes.get(0, 0))))
-    learned = _telling_stems(texts.where(F.col("toxic").isNotNull() & chosen(F.col("doc_id"), sample, of_class)))
+    # Samples are small by design, so they go to where the texts are; the texts themselves never move.
+    learned = _telling_stems(texts.join(F.broadcast(known.where(chosen(F.col("doc_id"), sample, of_class))), "doc_id"))
 
     def vote():
         voting = Voting(frozenset(learned))
         return lambda text, words: voting(text, voting.listed(words), len(words))
 
-    voted = written(texts.select("doc_id", F.coalesce("toxic", F.lit(-1)).alias("toxic"), _reading(F.col("text"), "int", vote).alias("mask")), "votes")
-    patterns = voted.groupBy("mask", "toxic").count().collect()
+    voted = written(texts.select("doc_id", _reading(F.col("text"), "int", vote).alias("mask")), "votes")
+    patterns = voted.join(known, "doc_id", "left").groupBy("mask", F.coalesce("toxic", F.lit(-1))).count().collect()
     if not patterns:
         return None
     masks, given, counts = (np.array(column) for column in zip(*sorted(patterns)))
@@ -289,7 +290,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = 4000) -> Toxi
         return lambda _, words: [len(words), *(place[s] for w in words for s in stems(w) if s in place)]
 
     sampled = voted.where(chosen(F.col("doc_id"), sample, share)).select("doc_id", "mask").dropDuplicates(["doc_id"])
-    picked = docs.select("doc_id", "text").join(sampled, "doc_id").select("mask", _reading(F.col("text"), "array<int>", stem_counts).alias("stems")).collect()
+    picked = texts.join(F.broadcast(sampled), "doc_id").select("mask", _reading(F.col("text"), "array<int>", stem_counts).alias("stems")).collect()
     fired = np.array([r["mask"] for r in picked], np.int64)
     x = np.zeros((len(picked), len(VOTERS) + len(learned)), np.float32)
     x[:, : len(VOTERS)] = _bits(fired)
