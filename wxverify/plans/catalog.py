@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from wxverify.plans import analysis, captures, exports, history, ingest, nightly, quality, recovery, reports, scoring, truth
+from wxverify.plans import analysis, captures, exports, feeds, history, ingest, nightly, quality, recovery, reports, scoring, truth
 
 REPORTS = {
     "zones_load": truth.zones_load,
@@ -78,6 +78,12 @@ REPORTS = {
     "nightly_refresh": nightly.nightly_refresh,
     "nightly_refresh_store": nightly.nightly_refresh_store,
     "vendor_day_recovery": recovery.vendor_day_recovery,
+    "archive_backfill": recovery.archive_backfill,
+    "next_day_trial": feeds.next_day_trial,
+    "replacement_feed": feeds.replacement_feed,
+    "outlook_error_band": feeds.outlook_error_band,
+    "vendor_refresh_skill": feeds.vendor_refresh_skill,
+    "station_bias_check": feeds.station_bias_check,
     "source_blend": analysis.source_blend,
     "truth_window_study": analysis.truth_window_study,
     "history_runs": exports.history_runs,
