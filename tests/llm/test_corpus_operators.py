@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from wxverify.llm import neighbours
 from wxverify.llm.components import connected_components
 from wxverify.llm.contamination import benchmark_matches, contamination_digests
 from wxverify.llm.line_dedup import line_digests, without_repeated_lines
@@ -142,6 +143,21 @@ def test_neighbours_equal_brute_force(spark):
     assert nearest_neighbours(table.where("vec_id < 4"), table.where("vec_id < 4"), k=7).count() == 12
 
 
+def test_neighbours_over_several_parts_and_tiles(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CANDIDATE_NUMBERS", 300_000)
+    monkeypatch.setattr(neighbours, "QUERY_NUMBERS", 80_000)
+    random = np.random.default_rng(11)
+    vectors = random.normal(size=(9000, 8))
+    vectors[3000:6000] = vectors[0] + random.normal(size=(3000, 8)) * 1e-6
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table.where("vec_id % 4 = 0"), table, k=5).collect()
+    asked = np.arange(0, 9000, 4)
+    scores = np.stack([(vectors * vectors[i]).sum(axis=1) for i in asked])
+    scores[np.arange(len(asked)), asked] = -np.inf
+    want = {(int(i), r + 1, int(j)) for i, row in zip(asked, scores) for r, j in enumerate(np.lexsort((np.arange(9000), -row))[:5])}
+    assert {(r.query_id, r["rank"], r.vec_id) for r in found} == want
+
+
 def test_lists_are_judged_at_fetch_time(spark):
     day = lambda n: dt.datetime(2026, 1, n)
     entries = [("Bad.example", "spam", True, day(5)), ("bad.example", "spam", False, day(10)), ("bad.example", "spam", True, day(20)),

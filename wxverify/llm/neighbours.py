@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Numbers in one part of the candidates and of the queries.
-CANDIDATE_NUMBERS, QUERY_NUMBERS = 1 << 22, 1 << 18
-#: Candidates multiplied at once.
-TILE = 4096
+#: Numbers in one part of the candidates and of the queries.  Every candidate goes to each part of the queries.
+CANDIDATE_NUMBERS, QUERY_NUMBERS = 1 << 22, 1 << 21
+#: Candidates and queries multiplied at once.
+TILE, QUERY_TILE = 4096, 1024
+#: A short vector counts as this many numbers, as each query has a heap of its own.
+LEAST_NUMBERS = 64
 
 
 def _codes(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -40,33 +42,42 @@ def _cell(queries: pa.Table, candidates: pa.Table, k: int) -> list[tuple[int, fl
     if not len(queries) or not len(candidates):
         return []
     (query_ids, q), (ids, c) = _matrix(queries), _matrix(candidates)
-    q_codes, q_scale, q_lost = _codes(q)
-    q_length = np.linalg.norm(q, axis=1) + q_lost
     best: list[list[tuple[float, int]]] = [[] for _ in query_ids]
     for at in range(0, len(ids), TILE):
-        tile, tile_ids = c[at : at + TILE], ids[at : at + TILE]
-        codes, scale, lost = _codes(tile)
-        # Sums of products of codes are whole numbers that 32-bit floats hold exactly up to about a thousand terms.
-        kind = np.float32 if q.shape[1] <= 1024 else np.float64
-        rough = (q_codes.astype(kind) @ codes.astype(kind).T) * q_scale[:, None] * scale
-        error = q_length[:, None] * lost + q_lost[:, None] * (np.linalg.norm(tile, axis=1) + lost) + 1e-9 * (1 + np.abs(rough))
-        rough[query_ids[:, None] == tile_ids] = -np.inf
-        sure = np.partition(rough - error, -k, axis=1)[:, -k] if len(tile_ids) > k else np.full(len(q), -np.inf)
-        known = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in best])
-        possible = (rough + error >= np.maximum(sure, known)[:, None]) & (rough > -np.inf)
-        for i in np.flatnonzero(possible.any(axis=1)):
-            chosen = np.flatnonzero(possible[i])
-            scores = (tile[chosen] * q[i]).sum(axis=1)
-            first = np.lexsort((tile_ids[chosen], -scores))[:k]
-            for j in first:
-                entry = (float(scores[j]), -int(tile_ids[chosen[j]]))
-                if len(best[i]) < k:
-                    heapq.heappush(best[i], entry)
-                elif entry > best[i][0]:
-                    heapq.heapreplace(best[i], entry)
+        tile, tile_ids = c[at : at + TILE].astype(np.float64), ids[at : at + TILE]
+        coded = _codes(tile)
+        for row in range(0, len(query_ids), QUERY_TILE):
+            some = slice(row, row + QUERY_TILE)
+            _meet(query_ids[some], q[some].astype(np.float64), tile_ids, tile, coded, best[some], k)
     return [(int(query), score, -other) for query, heap in zip(query_ids, best) for score, other in heap]
 
 
+def _meet(
+    query_ids: np.ndarray, q: np.ndarray, tile_ids: np.ndarray, tile: np.ndarray, coded: tuple[np.ndarray, ...], best: list[list[tuple[float, int]]], k: int
+) -> None:
+    """Put what a tile of candidates has to offer into the heaps ``best`` of some queries."""
+    (q_codes, q_scale, q_lost), (codes, scale, lost) = _codes(q), coded
+    q_length = np.linalg.norm(q, axis=1) + q_lost
+    # Sums of products of codes are whole numbers that 32-bit floats hold exactly up to about a thousand terms.
+    kind = np.float32 if q.shape[1] <= 1024 else np.float64
+    rough = (q_codes.astype(kind) @ codes.astype(kind).T) * q_scale[:, None] * scale
+    error = q_length[:, None] * lost + q_lost[:, None] * (np.linalg.norm(tile, axis=1) + lost) + 1e-9 * (1 + np.abs(rough))
+    rough[query_ids[:, None] == tile_ids] = -np.inf
+    sure = np.partition(rough - error, -k, axis=1)[:, -k] if len(tile_ids) > k else np.full(len(q), -np.inf)
+    known = np.array([heap[0][0] if len(heap) == k else -np.inf for heap in best])
+    possible = (rough + error >= np.maximum(sure, known)[:, None]) & (rough > -np.inf)
+    for i in np.flatnonzero(possible.any(axis=1)):
+        chosen = np.flatnonzero(possible[i])
+        scores = (tile[chosen] * q[i]).sum(axis=1)
+        first = np.lexsort((tile_ids[chosen], -scores))[:k]
+        for j in first:
+            entry = (float(scores[j]), -int(tile_ids[chosen[j]]))
+            if len(best[i]) < k:
+                heapq.heappush(best[i], entry)
+            elif entry > best[i][0]:
+                heapq.heapreplace(best[i], entry)
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: not null, not empty or zero, and without null or non-finite components."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -82,11 +93,12 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int = 20) -
     """
     def clean(df: DataFrame) -> DataFrame:
         rows = df.where(F.col("vec_id").isNotNull() & usable(F.col("embedding")))
-        return rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").cast("array<double>").alias("vector"), F.size("embedding").alias("dim"))
+        return rows.select(F.col("vec_id").cast("long").alias("id"), F.col("embedding").alias("vector"), F.size("embedding").alias("dim"))
 
+    # Vectors travel in the type they are stored in; only tasks turn them into double precision.
     asked = clean(queries).groupBy("id", "dim").agg(F.min("vector").alias("vector"))
     others = clean(candidates)
-    parts = lambda df, numbers: max(1, math.ceil((df.agg(F.sum("dim")).first()[0] or 0) / numbers))
+    parts = lambda df, numbers: max(1, math.ceil((df.agg(F.sum(F.greatest("dim", F.lit(LEAST_NUMBERS)))).first()[0] or 0) / numbers))
     q_parts, c_parts = parts(asked, QUERY_NUMBERS), parts(others, CANDIDATE_NUMBERS)
     part = lambda n: F.pmod(F.xxhash64("id", "vector"), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
