@@ -25,6 +25,8 @@ from wxverify.llm.tables import written
 
 #: At a similarity of 0.8 a pair shares no key in 7 cases of a million.
 BANDS, ROWS = 30, 5
+#: The copies of one text, and documents without words, are dealt into this many shares where they look up their group.
+SHARES = 16
 
 
 def _sketch(text: Column, width: int) -> Column:
@@ -180,7 +182,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     docs = docs.select("doc_id", "text")
     sketches = written(docs.select("doc_id", _sketch(F.col("text"), width).alias("s")).select("doc_id", "s.*"), "sketches")
     usable = sketches.where(F.col("doc_id").isNotNull() & (F.col("n") > 0))
-    classes = written(usable.groupBy("same").agg(F.min("doc_id").alias("doc_id")), "classes")
+    classes = written(usable.groupBy("same").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")), "classes")
 
     members = usable.join(classes, ["same", "doc_id"], "left_semi").select("doc_id", F.explode("keys").alias("key"))
     pairs = _leaders(members)
@@ -190,9 +192,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     groups = connected_components(linked(led))
     further = _compared(_further_pairs(led, groups, sets, percent), sets)
     components = joined_components(groups, linked(further))
-    named = classes.join(components, classes["doc_id"] == components["node"], "left")
-    named = named.select("same", F.coalesce("component", "doc_id").alias("component_id"))
-    found = sketches.join(named, "same", "left").select(
+    named = classes.join(components, classes["doc_id"] == components["node"], "left").where("copies > 1 OR component IS NOT NULL")
+    shares = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SHARES - 1).cast("long"))).alias("share")
+    named = named.select("same", F.coalesce("component", "doc_id").alias("component_id"), shares)
+    found = sketches.withColumn("share", F.pmod(F.xxhash64("doc_id"), F.lit(SHARES))).join(named, ["same", "share"], "left").select(
         "doc_id", F.col("n").alias("n_shingles"),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id"),
     )
