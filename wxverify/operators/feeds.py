@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wxverify.functions.units import celsius_to_fahrenheit
 from wxverify.operators.scoring import NOAA, VENDOR, score_detail
+from wxverify.sources.sinks import stage
 from wxverify.sources.vendor import EXPORT_FILE, FORECAST_CODE, ISSUE_HOUR_UTC, VENDOR_TZ, placed_lines, vendor_rows
 from wxverify.sources.zones import region_lookup
 
@@ -28,7 +29,8 @@ def outlook_on(forecasts: DataFrame, start: str, end: str) -> DataFrame:
     dates = newest.select("zone").distinct().withColumn("issue_date", F.explode(F.sequence(first, last)))
     so_far = F.last("newest", ignorenulls=True).over(Window.partitionBy("zone").orderBy("issue_date"))
     chosen = dates.join(newest, ["zone", "issue_date"], "left").select("zone", "issue_date", so_far.alias("snapshot_ts_utc"))
-    return forecasts.join(chosen, ["zone", "snapshot_ts_utc"]).dropDuplicates(["zone", "issue_date", "valid_ts_utc"])
+    # Spark knows the size of a stored table, so it sends a small one to the forecasts instead of shuffling them.
+    return forecasts.join(stage(chosen, "chosen-snapshots"), ["zone", "snapshot_ts_utc"]).dropDuplicates(["zone", "issue_date", "valid_ts_utc"])
 
 
 def operating_day(valid: Column, tz: str = VENDOR_TZ) -> Column:
