@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from wxverify.operators import history as ops
 from wxverify.schemas import FORECAST_HOURLY
 from wxverify.sources.history import distinct_history, without_repeats
 
@@ -31,6 +32,13 @@ def test_each_target_hour_of_a_snapshot_is_kept_once(spark):
     assert len(got) == len(set(got)) and set(got) == set(rows)
 
 
+def test_catalogue_counts_target_hours_once(spark):
+    rows = _odd_history()
+    got = {(r.location_name, r.snapshot_ts_utc): r["rows"] for r in ops.snapshot_catalog(_rows(spark, rows)).collect()}
+    hours = {(loc, s): {v for a, b, v, _ in rows if (a, b) == (loc, s) and v} for loc, s, _, _ in rows}
+    assert got == {k: len(v) for k, v in hours.items()}
+
+
 def _exchanges(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
 
