@@ -49,4 +49,5 @@ def test_snapshots_stored_once_are_not_shuffled(spark):
     plan = without_repeats(h)._jdf.queryExecution().executedPlan().toString()
     assert "LeftAnti" in plan.split("LeftSemi")[0] and "Exchange hashpartitioning" not in plan.split("LeftAnti")[0]
     assert _exchanges(without_repeats(h)) == 1
+    assert _exchanges(ops.revised_hours(h)) == 2
     assert _exchanges(ops.drift_by_lead(h)) == 3
