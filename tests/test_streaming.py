@@ -10,6 +10,7 @@ from tests import comparing
 from wxverify.operators import truth as truth_ops
 from wxverify.schemas import STATION_OBS
 from wxverify.sources import observations
+from wxverify.sources.sinks import not_stored
 from wxverify.sources.zones import station_lookup
 from wxverify.streaming import final_truth
 from wxverify.streaming import truth as truth_stream
@@ -90,3 +91,12 @@ def test_final_truth_is_published_once(spark, scratch):
         query.awaitTermination()
     got = sorted((r.zone, r.valid_ts_utc.hour, r.tmpf_observed, r.obs_minute_offset, r.n_obs_in_window) for r in final_truth.read_final_truth(spark, store).collect())
     assert got == [("Z1", 12, 52.0, 1, 3), ("Z1", 13, 53.0, 0, 3)]
+
+
+def test_stored_keys_are_merged_and_not_sent_through_the_driver(spark):
+    """Even if the stored table looks small: sorted keys are small as a file but large in memory."""
+    new = spark.createDataFrame([("a", 1, 5.0), ("a", 2, 6.0), (None, 1, 7.0)], "place string, hour int, temp double")
+    stored = spark.createDataFrame([("a", 1, 0.0), ("b", 2, 0.0)], new.schema)
+    left = not_stored(new, stored, ("place", "hour"))
+    assert "Broadcast" not in left._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.temp for r in left.collect()) == [6.0, 7.0]

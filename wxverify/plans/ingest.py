@@ -10,7 +10,7 @@ from wxverify.sources.documents import DOC_KEY
 from wxverify.session import use_utc
 from wxverify.sources import documents
 from wxverify.sources.history import HISTORY_KEY
-from wxverify.sources.sinks import append_partitions, path_exists, stage
+from wxverify.sources.sinks import append_partitions, not_stored, path_exists, stage
 from wxverify.sources.tables import read_table
 
 
@@ -37,19 +37,18 @@ def append_new_rows(rows: DataFrame, history_path: str, rejects: DataFrame | Non
     in the history are left out, so a replay after a failure is harmless.
     """
     spark = rows.sparkSession
-    new = rows.withColumn("snapshot_date", F.to_date("snapshot_ts_utc"))
+    # Stored first, as the days, the ranges to write and the rows themselves are each read from it.
+    new = stage(rows.withColumn("snapshot_date", F.to_date("snapshot_ts_utc")), "new-rows")
     if path_exists(spark, history_path):
         # The batch's snapshot dates are few; a literal list prunes the stored history to them.
         days = [r.snapshot_date for r in new.select("snapshot_date").distinct().collect()]
         stored = spark.read.schema(STORED_HISTORY).parquet(history_path)
-        stored = stored.filter(stored["snapshot_date"].isin(days)).select(*HISTORY_KEY)
-        new = new.join(stored, list(HISTORY_KEY), "left_anti")
+        new = not_stored(new, stored.filter(stored["snapshot_date"].isin(days)), HISTORY_KEY)
     append_partitions(new, history_path, "snapshot_date", ("location_name", "snapshot_ts_utc", "valid_ts_utc"))
     if rejects is not None and rejects_path is not None:
         rejects = rejects.withColumn("snapshot_date", F.to_date("snapshot_ts_utc"))
         if path_exists(spark, rejects_path):
-            seen = spark.read.schema(STORED_REJECTS).parquet(rejects_path).select(*DOC_KEY)
-            rejects = rejects.join(seen, list(DOC_KEY), "left_anti")
+            rejects = not_stored(rejects, spark.read.schema(STORED_REJECTS).parquet(rejects_path), DOC_KEY)
         rejects.select(*[f.name for f in STORED_REJECTS.fields]).write.mode("append").partitionBy(
             "snapshot_date"
         ).parquet(rejects_path)
