@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tests import comparing
 from wxverify.plans import exports, ingest, scoring, truth
-from wxverify.sources.sinks import read_scores
+from wxverify.schemas import SCORES
+from wxverify.sources.sinks import read_partitions, read_scores, upsert_scores
 
 
 def rows(df):
@@ -95,3 +96,12 @@ def test_detail_store_replaces_only_scored_days(spark, data_dir):
     before = per_day(spark.read.parquet(f"{root}/hourly_detail.parquet"))
     scored = per_day(scoring.score_detail(spark, root))
     assert per_day(scoring.hourly_detail_store(spark, root)) == {**before, **scored}
+
+
+def test_only_touched_dates_of_the_scores_are_read(spark, scratch):
+    """Made-up scores of two dates; a table of many dates isn't listed as a whole."""
+    row = lambda day, mae: (day, "Z", "noaa", "0-6", 1, mae, 0.0, 1.0, 1.0)
+    upsert_scores(spark, scratch, spark.createDataFrame([row("2026-03-01", 1.0), row("2026-03-02", 2.0)], SCORES))
+    part = read_partitions(spark, scratch, SCORES, "asos_date", ["2026-03-02", "2026-03-09"])
+    assert [r.mae for r in part.collect()] == [2.0] and all("asos_date=2026-03-02" in f for f in part.inputFiles())
+    assert read_partitions(spark, scratch, SCORES, "asos_date", ["2026-03-09"]).count() == 0

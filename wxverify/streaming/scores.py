@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wxverify.operators import scoring
 from wxverify.operators import truth as truth_ops
 from wxverify.sources import observations
-from wxverify.sources.sinks import read_scores, staged_replace_partitions, upsert_scores
+from wxverify.sources.sinks import read_scores, stage, staged_replace_partitions, upsert_scores
 from wxverify.sources.zones import station_lookup
 from wxverify.streaming.common import path_exists, read_readings, start_batches, write_readings
 
@@ -63,7 +63,8 @@ def start_score_upsert(
         day_forecasts = forecasts.filter(in_range).filter(
             F.date_format(F.to_date("valid_ts_utc"), "yyyy-MM-dd").isin(days)
         )
-        buckets = scoring.score_by_bucket(scoring.score_detail(day_forecasts, truth))
+        # Spark knows the size of a stored table.  So it copies truth to the forecasts if one of them is small, and never the reverse.
+        buckets = scoring.score_by_bucket(scoring.score_detail(day_forecasts, stage(truth, "batch-truth")))
         upsert_scores(spark, f"{store}/scores", buckets)
 
     return start_batches(raw_readings, handle, checkpoint, available_now, "score_upsert")
