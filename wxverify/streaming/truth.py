@@ -26,12 +26,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wxverify.operators import truth as truth_ops
 from wxverify.sources import observations
-from wxverify.sources.sinks import staged_replace_partitions
+from wxverify.sources.sinks import not_stored, stage, staged_replace_partitions
 from wxverify.sources.zones import station_lookup
 from wxverify.streaming.common import path_exists, read_readings, start_batches, write_readings
 
 WINDOW = dt.timedelta(minutes=truth_ops.WINDOW_MIN)
-KEY = ["zone", "valid_ts_utc"]
+KEY = ("zone", "valid_ts_utc")
 
 
 WATERMARK = "batch long, max_ts timestamp"
@@ -68,7 +68,8 @@ def refresh_dates(
         t = t.filter(F.col("valid_ts_utc") + F.expr(f"INTERVAL {truth_ops.WINDOW_MIN} MINUTES") < F.lit(closed_before))
     if path_exists(spark, f"{store}/truth"):
         old = spark.read.parquet(f"{store}/truth").filter(F.col("valid_date").isin(dates))
-        t = old.join(t.select(*KEY), KEY, "left_anti").unionByName(t.select(*old.columns))
+        t = stage(t, "batch-truth")
+        t = not_stored(old, t, KEY).unionByName(t.select(*old.columns))
     staged_replace_partitions(t, f"{store}/truth", "valid_date", ("zone", "valid_ts_utc"))
 
 
