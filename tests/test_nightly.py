@@ -10,7 +10,7 @@ from tests import comparing
 from wxverify.operators import detail, runs, scores, scoring
 from wxverify.operators import truth as truth_ops
 from wxverify.plans import analysis, exports, ingest, inputs, nightly, recovery
-from wxverify.schemas import DELIVERIES, LANDED_FILES, SCORE_DETAIL
+from wxverify.schemas import DELIVERIES, FORECAST_HOURLY, LANDED_FILES, SCORE_DETAIL
 from wxverify.sources import captures
 from wxverify.sources.sinks import merge_scores
 
@@ -76,6 +76,42 @@ def test_runs_give_back_the_history(spark, data_dir, scratch):
     assert back.count() == whole.count() and back.exceptAll(whole).isEmpty()
 
 
+def _issues(spark, issues):
+    """A made-up history: for each issue its time and the temperature of each target hour it has."""
+    rows = [(at, "A", 1.0, 2.0, valid, 0, valid, 0, temp, None, None, None, None) for at, told in issues for valid, temp in told.items()]
+    return spark.createDataFrame(rows, FORECAST_HOURLY)
+
+
+def test_runs_end_where_an_issue_lacks_the_hour(spark):
+    hour = lambda h: dt.datetime(2026, 3, 1) + dt.timedelta(hours=h)
+    # Targets before the issue, between whole hours and far ahead are unusual, and the last is no different.
+    targets = [hour(1), hour(5), hour(5.5), hour(400)]
+    lacking = {3: hour(5), 4: hour(5.5), 5: hour(400), 6: hour(1)}
+    issues = [(hour(i + 0.25), {t: None if i < 2 else 50.0 for t in targets if lacking.get(i) != t}) for i in range(9)]
+    want = set()
+    for t in targets:
+        run = []
+        for at, told in [*issues, (None, {})]:
+            if run and (t not in told or told[t] != run[0][1]):
+                want.add((t, run[0][0], run[-1][0], len(run), run[0][1]))
+                run = []
+            run += [(at, told[t])] if t in told else []
+    got = runs.history_runs(_issues(spark, issues)).collect()
+    assert len(got) == len(want) == 12
+    assert {(r.valid_ts_utc, r.first_snapshot_ts_utc, r.last_snapshot_ts_utc, r.n_issues, r.temp_f) for r in got} == want
+
+
+def test_runs_join_no_forecast_values(spark):
+    start = dt.datetime(2026, 3, 1)
+    plans = [runs.history_runs(_issues(spark, [(start, {start: 50.0})]))._jdf.queryExecution().optimizedPlan()]
+    joins = []
+    while plans:
+        plan = plans.pop()
+        plans += [plan.children().apply(i) for i in range(plan.children().size())]
+        joins += [plan.output().mkString(",")] if plan.nodeName() == "Join" else []
+    assert joins and not [j for j in joins if "temp_f" in j or "values" in j]
+
+
 def test_nearest_reading_at_any_tolerance(spark):
     start = dt.datetime(2026, 3, 1)
     readings = [("A", start + dt.timedelta(minutes=m), t) for m, t in ((0, None), (5, 1.0), (95, 2.0), (95, 1.5), (245, 3.0), (600, 4.0))]
