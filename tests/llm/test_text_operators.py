@@ -12,7 +12,7 @@ import sentencepiece as spm
 from pyspark.sql import functions as F
 from sentencepiece import sentencepiece_model_pb2 as pb
 
-from corpus_pipeline import known_language
+from corpus_pipeline import known_language, tokens
 from wxverify.llm.language import fit_languages, held_out_languages, identified
 from wxverify.llm.licenses import TEXTS, licences
 from wxverify.llm.personal_data import personal_data, personal_data_digests
@@ -194,3 +194,11 @@ def test_whole_licence_texts_and_wrapped_headers(spark):
     files.append(("BSD-2-Clause/c.js", "".join(f"// {line}\n" for line in text["BSD-2-Clause"].split("\n")) + "let x\n"))
     found = {r.path: (r.licence, r.stated_in) for r in licences(spark.createDataFrame(files, "path string, text string")).collect()}
     assert found == {path: (path.split("/")[0], path) for path, _ in files}
+
+
+def test_tokens_are_checked_by_the_process_that_encodes(spark):
+    # A made-up corpus: the model writes spaces as the last text's first character, so that one decodes to a space.
+    result = tokens(spark, _docs(spark, ["plain words", None, "", "\u2581x"]), "")
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "ArrowEvalPython" not in plan
+    assert [r.round_trip for r in result.orderBy("doc_id").collect()] == [True, True, True, False]

@@ -188,6 +188,10 @@ class PieceEncoder:
         stops = np.concatenate([[0] * bool(bos), spans[1:] if len(ends) else [], total if eos else []])
         return bos + ids + eos, starts.astype("<u4").tobytes(), stops.astype("<u4").tobytes()
 
+    def decode(self, token_ids: bytes) -> str:
+        """The text that packed ids stand for."""
+        return self.library.decode(np.frombuffer(token_ids, "<u4").tolist())
+
 
 def _read_model(model_path: str | None) -> bytes:
     with open(model_path or default_model_path(), "rb") as file:
@@ -207,26 +211,36 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def encode_documents(docs: DataFrame, model_path: str | None = None, keep_text: bool = False) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, model_path: str | None = None, keep_text: bool = False, round_trip: bool = False
+) -> DataFrame:
     """Token ids and source spans of every whole text.
 
     Takes ``doc_id`` and ``text``; returns ``doc_id``, ``token_ids``, ``span_starts`` and ``span_ends``, one row
     per row, and with ``keep_text`` also ``text``.  Begin and end ids are included and have empty spans at either
-    end of the text.  A null text is encoded as an empty one: begin and end ids only.
+    end of the text.  A null text is encoded as an empty one: begin and end ids only.  With ``round_trip`` the last
+    column tells whether the ids decode to the text again, found by the process that encodes it, with the same model.
     """
     model = _read_model(model_path)
     rows = docs.select("doc_id", "text")
     kind = rows.schema["doc_id"].dataType.simpleString()
-    names = ["doc_id", "token_ids", "span_starts", "span_ends"] + ["text"] * keep_text
+    fields = [("doc_id", None), *((n, pa.binary()) for n in ("token_ids", "span_starts", "span_ends"))]
+    fields += [("text", pa.string())] * keep_text + [("round_trip", pa.bool_())] * round_trip
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(model)
+
+        def row(doc_id, text: str | None) -> tuple:
+            encoded = encoder.encode(text)
+            exact = (encoder.decode(encoded[0]) == (text or ""),) if round_trip else ()
+            return doc_id, *encoded, *[text] * keep_text, *exact
+
         for batch in batches:
-            schema = pa.schema(list(zip(names, [batch.column(0).type, *[pa.binary()] * 3, pa.string()])))
-            texts = ((i.as_py(), t.as_py()) for i, t in zip(batch.column(0), batch.column(1)))
-            yield from _batches(((i, *encoder.encode(t), t)[: len(names)] for i, t in texts), schema)
+            schema = pa.schema([(name, t or batch.column(0).type) for name, t in fields])
+            yield from _batches((row(i.as_py(), t.as_py()) for i, t in zip(batch.column(0), batch.column(1))), schema)
 
-    return rows.mapInArrow(run, f"doc_id {kind}, {ENCODED_FIELDS}" + ", text string" * keep_text)
+    extra = ", text string" * keep_text + ", round_trip boolean" * round_trip
+    return rows.mapInArrow(run, f"doc_id {kind}, {ENCODED_FIELDS}{extra}")
 
 
 def decoded_text(token_ids, model_path: str | None = None):
