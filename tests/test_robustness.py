@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 
+import pytest
 from pyspark.sql import functions as F
 
 from wxverify.functions.numbers import parse_number
@@ -67,6 +68,21 @@ def test_one_date_is_written_by_several_tasks(spark, scratch):
     assert spark.read.parquet(f"{scratch}/t").count() == 20_000
 
 
+def test_rows_without_an_order_are_stored_by_the_tasks_that_hold_them(spark, scratch, monkeypatch):
+    rows = spark.range(0, 300, 1, 3).select((F.col("id") % 5).cast("string").alias("day"), "id")
+    for open_files in (64, 2):
+        monkeypatch.setattr(sinks, "OPEN_FILES", open_files)
+        sinks.replace_partitions(rows, f"{scratch}/{open_files}", "day")
+        assert len(glob.glob(f"{scratch}/{open_files}/day=0/*.parquet")) == 3
+        assert sorted(map(tuple, spark.read.parquet(f"{scratch}/{open_files}").select("id", F.col("day").cast("int")).collect())) == [(i, i % 5) for i in range(300)]
+    assert spark.conf.get(sinks.OPEN_FILES_SETTING, None) in (None, "0")
+
+
+def test_scored_pairs_are_stored_without_a_shuffle_by_date(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "in_ranges", lambda df, *cols: pytest.fail(f"dealt out by {cols}"))
+    assert scoring.hourly_detail_store(spark, f"{data_dir}/sf0.001").count() > 0
+
+
 def test_truth_stream_survives_a_batch_without_readable_times(spark, scratch):
     raw = spark.createDataFrame([("Z", "1", "KABC", None, 1.0, 1.0)], ZONES)
     zl = clean_zones(raw)[0]
