@@ -19,7 +19,6 @@ from wxverify.sources import documents
 from wxverify.sources.sinks import path_exists, read_scores, replace_keys, replace_partitions, stage, upsert_scores
 from wxverify.sources.tables import read_table, table_path
 
-PAIR_ORDER = ("zone", "valid_ts_utc", "source")
 SNAPSHOT = ("location_name", "snapshot_ts_utc")
 
 
@@ -27,8 +26,8 @@ def _seed(spark: SparkSession, root: str, store: str) -> None:
     """A new store begins with the history, pairs and scores that ``root`` holds already."""
     by_snapshot = lambda df: df.withColumn("snapshot_date", F.to_date("snapshot_ts_utc"))
     begin = (
-        ("history", "forecast_hourly", lambda _: by_snapshot(inputs.history(spark, root)), "snapshot_date", (*SNAPSHOT, "valid_ts_utc")),
-        (inputs.DETAIL, "hourly_detail", lambda df: df, "asos_date", PAIR_ORDER),
+        ("history", "forecast_hourly", lambda _: by_snapshot(inputs.history(spark, root)), "snapshot_date", ()),
+        (inputs.DETAIL, "hourly_detail", lambda df: df, "asos_date", ()),
         (inputs.SCORES_BY_BUCKET, "score_history", lambda df: df, "asos_date", ("zone", "source", "bucket")),
     )
     for name, table, rows, partition, order in begin:
@@ -51,7 +50,7 @@ def score_stored(spark: SparkSession, root: str, store: str, start: str, end: st
     public = scoring.public_forecasts(spark.read.schema(STORED_HISTORY).parquet(f"{store}/history"), zl, start, end)
     vendor = in_period(inputs.vendor_forecasts(spark, root, zl))
     pairs = stage(scoring.score_detail(scoring.unified_forecasts(public, vendor), in_period(read_truth(spark, store))), "scored-pairs")
-    replace_partitions(pairs, f"{store}/{inputs.DETAIL}", "asos_date", PAIR_ORDER)
+    replace_partitions(pairs, f"{store}/{inputs.DETAIL}", "asos_date")
     upsert_scores(spark, f"{store}/{inputs.SCORES_BY_BUCKET}", scoring.score_by_bucket(pairs))
 
 
