@@ -78,6 +78,22 @@ def test_rows_without_an_order_are_stored_by_the_tasks_that_hold_them(spark, scr
     assert spark.conf.get(sinks.OPEN_FILES_SETTING, None) in (None, "0")
 
 
+def test_replacing_a_few_keys_leaves_stored_rows_where_they_are(spark, scratch, monkeypatch):
+    plans, stage = {}, sinks.stage
+
+    def planned(df, name="stage"):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return stage(df, name)
+
+    monkeypatch.setattr(sinks, "stage", planned)
+    rows = lambda first, place: spark.range(first, first + 4).select(F.lit("a").alias("day"), F.lit(place).alias("place"), "id")
+    for new in (rows(0, "x").unionByName(rows(0, "y")), rows(10, "y")):
+        sinks.replace_keys(new, f"{scratch}/t", "day", ("place",))
+    assert "SortMergeJoin" not in plans["replaced-rows"]
+    stored = spark.read.parquet(f"{scratch}/t").select("place", "id").collect()
+    assert sorted(map(tuple, stored)) == [("x", i) for i in range(4)] + [("y", i) for i in range(10, 14)]
+
+
 def test_scored_pairs_are_stored_without_a_shuffle_by_date(spark, data_dir, monkeypatch):
     monkeypatch.setattr(sinks, "in_ranges", lambda df, *cols: pytest.fail(f"dealt out by {cols}"))
     assert scoring.hourly_detail_store(spark, f"{data_dir}/sf0.001").count() > 0

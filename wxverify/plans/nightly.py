@@ -39,7 +39,7 @@ def store_documents(spark: SparkSession, root: str, store: str) -> None:
     """Parse the landed documents once and put their snapshots into the stored history, and rejected ones beside it."""
     parsed = stage(documents.parse_documents(read_table(spark, root, "forecast_docs")), "parsed-documents")
     dated = lambda df, schema: df.withColumn("snapshot_date", F.to_date("snapshot_ts_utc")).select(*schema.fieldNames())
-    replace_keys(dated(documents.document_rows(parsed), STORED_HISTORY), f"{store}/history", "snapshot_date", SNAPSHOT, (*SNAPSHOT, "valid_ts_utc"))
+    replace_keys(dated(documents.document_rows(parsed), STORED_HISTORY), f"{store}/history", "snapshot_date", SNAPSHOT)
     replace_keys(dated(documents.document_rejects(parsed), STORED_REJECTS), f"{store}/rejects", "snapshot_date", SNAPSHOT)
 
 
