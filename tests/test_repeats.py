@@ -1,9 +1,11 @@
 """Repeated appends count once, and looking for them doesn't shuffle what was stored once."""
 
 import datetime as dt
+import re
 
 from wxverify.operators import history as ops
 from wxverify.schemas import FORECAST_HOURLY
+from wxverify.session import use_utc
 from wxverify.sources.history import distinct_history, without_repeats
 
 ISSUED = dt.datetime(2026, 3, 1, 5, 7)
@@ -51,3 +53,11 @@ def test_snapshots_stored_once_are_not_shuffled(spark):
     assert _exchanges(without_repeats(h)) == 1
     assert _exchanges(ops.revised_hours(h)) == 2
     assert _exchanges(ops.drift_by_lead(h)) == 3
+
+
+def test_rows_of_target_hours_are_dealt_into_many_parts(spark):
+    """Also where the session names few, as a task sorts its whole part."""
+    h = _rows(use_utc(spark), _odd_history())
+    plan = ops.revised_hours(h)._jdf.queryExecution().executedPlan().toString()
+    parts = re.findall(r"Exchange hashpartitioning\(location_name#\d+, valid_ts_utc#\d+, (\d+)\)", plan)
+    assert [int(n) >= 200 for n in parts] == [True]
