@@ -11,10 +11,11 @@ from wxverify.operators import scores as score_ops
 from wxverify.operators import truth as truth_ops
 from wxverify.operators.detail import skill_vs_persistence
 from wxverify.plans import ingest, inputs, reports, scoring
-from wxverify.schemas import FORECAST_DOCS, SCORES, STATION_OBS
+from wxverify.schemas import FORECAST_DOCS, SCORES, STATION_OBS, VENDOR_CAPTURE
 from wxverify.sources import documents, observations, sinks
 from wxverify.sources.zones import clean_zones, station_lookup
 from wxverify.streaming import truth as truth_stream
+from wxverify.streaming import vendor as vendor_stream
 
 ZONES = "zone string, c_region string, icao string, wban string, lat double, lon double"
 
@@ -148,3 +149,20 @@ def test_persistence_holds_the_last_reading_before_the_issue(spark):
         sparse = spark.createDataFrame([("Z", old - dt.timedelta(hours=3), 10.0), ("Z", old, 50.0), ("Z", t(12, 10), 99.0)], readings.schema)
         row = skill_vs_persistence(detail, sparse).first()
         assert (row.n, row.mae, row.mae_persistence) == (2, 1.5, 2.0)
+
+
+def test_vendor_lines_of_a_batch_are_parsed_once(spark, scratch, monkeypatch):
+    """Batches keep one parsed copy of their lines; a line that comes again is not stored again."""
+    copies = []
+    monkeypatch.setattr(vendor_stream, "stage", lambda df, name: copies.append(name) or sinks.stage(df, name), raising=False)
+    zl = clean_zones(spark.createDataFrame([("Z", "1", "KABC", None, 1.0, 1.0)], ZONES).withColumn("row_order", F.lit(1)))[0]
+    # A made-up export line.
+    line = {"capture_file": "2026-03-01.csv", "d_temp": "3/1/2026", "h_temp": "12", "q_temp": "10", "c_region": 1, "c_weather_source": 4}
+    for _ in range(2):
+        spark.createDataFrame([line], VENDOR_CAPTURE).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        stream = spark.readStream.schema(VENDOR_CAPTURE).parquet(f"{scratch}/landing")
+        query = vendor_stream.start_vendor_ingest(stream, zl, f"{scratch}/store", f"{scratch}/ck")
+        query.awaitTermination()
+        assert query.exception() is None
+    assert copies == ["vendor-rows"] * 2
+    assert vendor_stream.read_vendor_store(spark, f"{scratch}/store").count() == 1
